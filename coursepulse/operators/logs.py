@@ -40,7 +40,12 @@ def distinct_messages(df: DataFrame, horizon: str = DEFAULT_REDELIVERY_HORIZON)
     must then be a column), so the state does not grow with the stream.
     """
     if df.isStreaming:
-        return df.withWatermark("kafka_ts", horizon).dropDuplicatesWithinWatermark(MESSAGE_KEY)
+        # Watermarks need an instant: read the zoneless arrival time as UTC.
+        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+        arrival = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("kafka_ts")))
+        columns = df.columns
+        marked = df.withColumn("_arrival", arrival).withWatermark("_arrival", horizon)
+        return marked.dropDuplicatesWithinWatermark(MESSAGE_KEY).select(*columns)
     return df.dropDuplicates(MESSAGE_KEY)
 
 

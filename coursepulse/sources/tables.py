@@ -17,3 +17,12 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The stored table ``name`` of ``data_dir``."""
     return spark.read.parquet(table_path(data_dir, name))
+
+
+def table_stream_path(data_dir: str, name: str) -> str:
+    """Path under which a file stream reads exactly the table ``name``.
+
+    A file stream needs a folder or a glob, not a bare file; the brace glob
+    names the one table file and matches nothing else.
+    """
+    return f"{data_dir.rstrip('/')}/{{{name}.parquet}}"

@@ -135,12 +135,18 @@ class CounterStore:
     def write_batch(self, counts: DataFrame, batch_id: int) -> None:
         """Store one batch's counts, replacing whatever that batch wrote before.
 
-        ``counts`` must already be aggregated per key.  One task writes each
-        day, so a batch adds one small file per day it touches.
+        ``counts`` must already be aggregated per key.
+        """
+        self.write_batches(counts.select(*self.keys, "click_count").withColumn("batch_id", F.lit(batch_id)))
+
+    def write_batches(self, counts: DataFrame) -> None:
+        """Store several batches at once; ``counts`` carries ``batch_id``.
+
+        Each (day, batch) present replaces whatever it held before.  One task
+        writes each day, so a batch adds one small file per day it touches.
         """
         (
-            counts.select(*self.keys, "click_count")
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            counts.select(*self.keys, "click_count", F.col("batch_id").cast("bigint"))
             .repartition("day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -152,6 +158,15 @@ class CounterStore:
         """Load the starting counters as the batch before the first."""
         self.write_batch(stored, SEED_BATCH)
 
+    def seed_and_write_batch(self, stored: DataFrame, counts: DataFrame, batch_id: int) -> None:
+        """Load the starting counters and one batch in a single write."""
+        cols = [*self.keys, "click_count"]
+        self.write_batches(
+            stored.select(*cols)
+            .withColumn("batch_id", F.lit(SEED_BATCH))
+            .unionByName(counts.select(*cols).withColumn("batch_id", F.lit(batch_id)))
+        )
+
     def deltas(self) -> DataFrame:
         return self.spark.read.schema(self._schema()).parquet(self.deltas_path)
 

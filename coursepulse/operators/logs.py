@@ -76,16 +76,19 @@ def parse_access_log(messages: DataFrame) -> DataFrame:
     )
     tagged = parsed.withColumn("reject_reason", reason)
     ok = F.col("reject_reason").isNull()
-    return tagged.select(
-        *MESSAGE_KEY,
-        "kafka_ts",
+    row = F.struct(
         F.when(ok, F.col("_ip")).alias("ip"),
         F.when(ok, F.col("_event_time")).alias("event_time"),
         F.when(ok, F.col("_course")).alias("course_id"),
         F.when(ok, F.col("_status")).alias("status_code"),
         F.when(ok, F.col("_referrer")).alias("referrer"),
-        "reject_reason",
+        F.col("reject_reason"),
     )
+    # The parsed columns come out of a generator (one row in, one row out).
+    # The optimizer does not push filters on generated columns below it, so a
+    # later filter such as ``is_course_click`` reads the parsed values instead
+    # of re-deriving the whole parse inside the filter condition.
+    return tagged.select(*MESSAGE_KEY, "kafka_ts", F.inline(F.array(row)))
 
 
 def clean_access_log(messages: DataFrame) -> DataFrame:

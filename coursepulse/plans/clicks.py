@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coursepulse.operators import counters, counts, logs
-from coursepulse.sources.tables import read_table
+from coursepulse.sources.tables import read_spread
 
 
 def access_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "access_log")
+    return read_spread(spark, data_dir, "access_log")
 
 
 def clean_access_log(spark: SparkSession, data_dir: str) -> DataFrame:

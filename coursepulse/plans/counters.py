@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coursepulse.operators import counters, counts, logs
 from coursepulse.operators.counters import COURSE_KEYS, REFERRER_KEYS, CounterStore, read_totals
 from coursepulse.session import new_run_dir
-from coursepulse.sources.tables import read_table
+from coursepulse.sources.tables import read_spread, read_table
 
 # The month the counter lookup covers.
 LOOKUP_FIRST_DAY = "2024-05-01"
@@ -24,24 +24,40 @@ SCAN_START = "20240510"
 SCAN_STOP = "20240520"
 
 
-def course_totals(spark: SparkSession, data_dir: str, batch_id: int = 0) -> str:
-    """Stored course counters plus the log's daily course clicks; returns
-    the path of the totals table (partitioned by day)."""
-    run = new_run_dir(spark, "course-counters")
-    store = CounterStore(spark, f"{run}/store", COURSE_KEYS)
-    store.seed(counters.stored_course_counts(read_table(spark, data_dir, "course_counters")))
-    store.write_batch(counts.daily_course_clicks(logs.course_clicks(read_table(spark, data_dir, "access_log"))), batch_id)
-    return store.write_totals(f"{run}/totals")
+def course_store(spark: SparkSession, data_dir: str, batch_id: int = 0) -> CounterStore:
+    """A course counter store holding the stored counters and the log's
+    daily course clicks as batch ``batch_id``."""
+    store = CounterStore(spark, f"{new_run_dir(spark, 'course-counters')}/store", COURSE_KEYS)
+    stored = counters.stored_course_counts(read_table(spark, data_dir, "course_counters"))
+    daily = counts.daily_course_clicks(logs.course_clicks(read_spread(spark, data_dir, "access_log")))
+    store.seed_and_write_batch(stored, daily, batch_id)
+    return store
+
+
+def referrer_store(spark: SparkSession, data_dir: str, batch_id: int = 0) -> CounterStore:
+    """A referrer counter store holding the stored counters and the log's
+    daily referrer clicks as batch ``batch_id``."""
+    store = CounterStore(spark, f"{new_run_dir(spark, 'referrer-counters')}/store", REFERRER_KEYS)
+    stored = counters.stored_referrer_counts(read_table(spark, data_dir, "referrer_counters"))
+    daily = counts.daily_referrer_clicks(logs.referred_clicks(read_spread(spark, data_dir, "access_log")))
+    store.seed_and_write_batch(stored, daily, batch_id)
+    return store
+
+
+def _totals_path(store: CounterStore) -> str:
+    return store.path.rsplit("/", 1)[0] + "/totals"
+
+
+def course_totals(spark: SparkSession, data_dir: str) -> str:
+    """Path of the course counter totals table (partitioned by day)."""
+    store = course_store(spark, data_dir)
+    return store.write_totals(_totals_path(store))
 
 
-def referrer_totals(spark: SparkSession, data_dir: str, batch_id: int = 0) -> str:
-    """Stored referrer counters plus the log's daily referrer clicks; returns
-    the path of the totals table (partitioned by day)."""
-    run = new_run_dir(spark, "referrer-counters")
-    store = CounterStore(spark, f"{run}/store", REFERRER_KEYS)
-    store.seed(counters.stored_referrer_counts(read_table(spark, data_dir, "referrer_counters")))
-    store.write_batch(counts.daily_referrer_clicks(logs.referred_clicks(read_table(spark, data_dir, "access_log"))), batch_id)
-    return store.write_totals(f"{run}/totals")
+def referrer_totals(spark: SparkSession, data_dir: str) -> str:
+    """Path of the referrer counter totals table (partitioned by day)."""
+    store = referrer_store(spark, data_dir)
+    return store.write_totals(_totals_path(store))
 
 
 def counter_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +89,7 @@ def counter_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def counter_lookup_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored referrer count of every (day, host, course) the log refers, 0 if absent."""
-    keys = counts.daily_referrer_clicks(logs.referred_clicks(read_table(spark, data_dir, "access_log")))
+    keys = counts.daily_referrer_clicks(logs.referred_clicks(read_spread(spark, data_dir, "access_log")))
     stored = counters.stored_referrer_counts(read_table(spark, data_dir, "referrer_counters"))
     return counters.lookup_counts(keys, stored, REFERRER_KEYS, out="stored_count")
 

@@ -19,6 +19,25 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread rows over at least the cluster's parallelism before heavy
+    per-row work.
+
+    A big table stored as many files already scans in thousands of splits
+    and is returned unchanged.  A table held in a few unsplittable files
+    (one Parquet row group each) would leave all but a few cores idle, so
+    its rows are dealt round-robin over ``min_partitions`` tasks first.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+
+
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table`` followed by ``spread``: for tables whose rows need
+    expensive parsing (access-log lines, text lines)."""
+    return spread(read_table(spark, data_dir, name))
+
+
 def table_stream_path(data_dir: str, name: str) -> str:
     """Path under which a file stream reads exactly the table ``name``.
 

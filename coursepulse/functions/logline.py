@@ -41,8 +41,7 @@ def log_fields(value: Column | str) -> Column:
 
     A null line gives null; an empty line gives one empty field.
     """
-    v = _col(value)
-    return F.split(F.regexp_replace(v, r"\t+\z", ""), "\t")
+    return F.split(F.rtrim(_col(value), F.lit("\t")), "\t")
 
 
 def field(fields: Column, position: int) -> Column:
@@ -72,7 +71,7 @@ def request_url(request: Column | str) -> Column:
     Trailing spaces are dropped first, so ``'GET '`` has no URL while
     ``'GET  /x'`` has the empty URL.
     """
-    pieces = F.split(F.regexp_replace(_col(request), r" +\z", ""), " ")
+    pieces = F.split(F.rtrim(_col(request)), " ")
     return F.get(pieces, 1)
 
 

@@ -21,7 +21,7 @@ def create_table(spark: SparkSession, namespace: str, table: str, columns: str,
     Returns True when the table was created, False when it already existed.
     """
     spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)}")
-    existed = spark.catalog.tableExists(table, namespace)
+    existed = spark.catalog.tableExists(f"{_quote(namespace)}.{_quote(table)}")
     loc = location.replace("'", "\\'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(namespace)}.{_quote(table)} ({columns}) USING parquet LOCATION '{loc}'")
     return not existed

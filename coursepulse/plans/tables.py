@@ -140,7 +140,7 @@ def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     held = spark.table(f"{namespace}.{name}").groupBy().agg(F.count(F.lit(1)).alias("rows")).collect()[0]["rows"]
     dropped = catalog.drop_table(spark, namespace, name)
     return spark.createDataFrame(
-        [(namespace, name, held, not spark.catalog.tableExists(name, namespace), dropped)],
+        [(namespace, name, held, not spark.catalog.tableExists(f"{namespace}.{name}"), dropped)],
         "namespace STRING, table_name STRING, rows_held BIGINT, table_dropped BOOLEAN, namespace_dropped BOOLEAN",
     )
 

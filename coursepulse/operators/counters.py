@@ -28,6 +28,8 @@ COURSE_KEYS = ["day", "course_id"]
 REFERRER_KEYS = ["day", "host", "course_id"]
 # Batch id under which the stored starting counters are loaded into a store.
 SEED_BATCH = -1
+# Upper bound on the tasks writing one batch of a counter store.
+MAX_WRITE_TASKS = 128
 
 
 def split_course_row_key(counters: DataFrame) -> DataFrame:
@@ -119,11 +121,16 @@ class CounterStore:
     streaming checkpoint, or the caller), so two writers must not share it.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], write_tasks: int | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
         self.deltas_path = f"{self.path}/deltas"
+        # Tasks that write a batch, each owning whole days.  An explicit count
+        # keeps adaptive execution from folding a small batch into one task
+        # that would write every day folder in turn; a micro-batch touches a
+        # day or two and a backfill a few months, so the count stays modest.
+        self.write_tasks = write_tasks or min(spark.sparkContext.defaultParallelism, MAX_WRITE_TASKS)
 
     def _schema(self) -> T.StructType:
         types = {"day": T.DateType(), "host": T.StringType(), "course_id": T.IntegerType()}
@@ -147,7 +154,7 @@ class CounterStore:
         """
         (
             counts.select(*self.keys, "click_count", F.col("batch_id").cast("bigint"))
-            .repartition("day")
+            .repartition(self.write_tasks, "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day", "batch_id")
@@ -179,7 +186,7 @@ class CounterStore:
 
     def write_totals(self, path: str) -> str:
         """Write the totals to ``path`` as a table partitioned by day."""
-        (self.totals().repartition("day").write.mode("errorifexists").partitionBy("day").parquet(path))
+        (self.totals().repartition(self.write_tasks, "day").write.mode("errorifexists").partitionBy("day").parquet(path))
         return path
 
 

@@ -84,5 +84,6 @@ def upsert_rows(table: DataFrame, changes: DataFrame, key: str = "id", columns:
 
 def delete_rows(table: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
     """The table without the keys named by delete changes (times ignored)."""
-    doomed = changes.where(F.col("op") == "delete").select(key)
+    # distinct() first: a key deleted many times joins as one row.
+    doomed = changes.where(F.col("op") == "delete").select(key).distinct()
     return table.join(doomed, key, "left_anti")

@@ -35,7 +35,12 @@ DEFAULT_REDELIVERY_HORIZON = "10 minutes"
 def distinct_messages(df: DataFrame, horizon: str = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
     """One row per message coordinate.
 
-    Batch: a hash de-duplication on the coordinates.  Stream: the same,
+    Redelivered copies of a message are exact copies, so every column of
+    ``df`` (all derived from the message) is equal across them.  In batch the
+    copies are therefore removed with ``distinct``, which Spark runs as a
+    hash aggregation with a map-side combine (``dropDuplicates`` on the
+    coordinates would keep ``first()`` of string columns and fall back to a
+    sort-based aggregation).  In a stream the coordinates are de-duplicated
     with state kept only for ``horizon`` of queue arrival time (``kafka_ts``
     must then be a column), so the state does not grow with the stream.
     """
@@ -46,7 +51,7 @@ def distinct_messages(df: DataFrame, horizon: str = DEFAULT_REDELIVERY_HORIZON)
         columns = df.columns
         marked = df.withColumn("_arrival", arrival).withWatermark("_arrival", horizon)
         return marked.dropDuplicatesWithinWatermark(MESSAGE_KEY).select(*columns)
-    return df.dropDuplicates(MESSAGE_KEY)
+    return df.distinct()
 
 
 def parse_access_log(messages: DataFrame) -> DataFrame:

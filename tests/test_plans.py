@@ -72,5 +72,5 @@ def test_titles_are_broadcast(spark, sf):
 
 def test_message_dedup_combines_map_side(spark, sf):
     text = formatted(clicks.course_clicks(spark, sf))
-    assert "partial_first" in text
+    assert "HashAggregate" in text and "SortAggregate" not in text
     assert "ReadSchema: struct<topic:string,kafka_partition:int,kafka_offset:bigint,value:string>" in text

@@ -40,8 +40,12 @@ def count_batch(course: CounterStore, referrer: CounterStore) -> Callable[[DataF
         clicks = parse_access_log(batch).where(is_course_click()).select(*MESSAGE_KEY, "event_time", "course_id", "referrer")
         clicks.persist()
         try:
-            course.write_batch(daily_course_clicks(clicks), batch_id)
-            referrer.write_batch(daily_referrer_clicks(with_host(clicks)), batch_id)
+            # Counting reads the whole batch (every stateful task upstream runs
+            # and commits) and fills the cache; a batch without course clicks,
+            # such as the state-cleaning batches Spark runs, writes nothing.
+            if clicks.count():
+                course.write_batch(daily_course_clicks(clicks), batch_id)
+                referrer.write_batch(daily_referrer_clicks(with_host(clicks)), batch_id)
         finally:
             clicks.unpersist()
 

@@ -61,3 +61,28 @@ def preview_batch(out: str, rows: int = 10) -> Callable[[DataFrame, int], None]:
 def start_preview(messages: DataFrame, out: str, checkpoint: str, trigger_seconds: float | None = 5, rows: int = 10) -> StreamingQuery:
     writer = distinct_messages(messages).writeStream.foreachBatch(preview_batch(out, rows)).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger_seconds).start()
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Run the cleaning job against queue topics from the command line."""
+    import argparse
+
+    from coursepulse.session import build_session
+    from coursepulse.sources.kafka import read_topics
+
+    parser = argparse.ArgumentParser(description="Clean access-log topics into a folder of course clicks.")
+    parser.add_argument("--bootstrap-servers", required=True)
+    parser.add_argument("--topics", required=True, help="comma-separated topic list")
+    parser.add_argument("--option", action="append", default=[], help="consumer setting key=value, repeatable")
+    parser.add_argument("--out", required=True)
+    parser.add_argument("--checkpoint", required=True)
+    parser.add_argument("--trigger-seconds", type=float, default=5)
+    args = parser.parse_args(argv)
+    spark = build_session(app_name="clean-clicks")
+    options = dict(o.split("=", 1) for o in args.option)
+    messages = read_topics(spark, args.bootstrap_servers, args.topics, options)
+    start_clean_clicks(messages, args.out, args.checkpoint, args.trigger_seconds).awaitTermination()
+
+
+if __name__ == "__main__":
+    main()

@@ -16,6 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from coursepulse.functions.rowkeys import (
     course_row_key,
@@ -177,12 +178,57 @@ class CounterStore:
     def deltas(self) -> DataFrame:
         return self.spark.read.schema(self._schema()).parquet(self.deltas_path)
 
-    def totals(self, day: str | None = None) -> DataFrame:
-        """Current totals per key; with ``day`` only that day's folders are read."""
+    def _snapshot_ledger(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("upto BIGINT, path STRING").parquet(f"{self.path}/_snapshots")
+        except AnalysisException:
+            return None
+
+    def latest_snapshot(self) -> tuple[int, str] | None:
+        """``(upto, path)`` of the newest committed snapshot, or None."""
+        ledger = self._snapshot_ledger()
+        if ledger is None:
+            return None
+        row = ledger.agg(F.max(F.struct("upto", "path")).alias("s")).collect()[0]["s"]
+        return None if row is None else (row["upto"], row["path"])
+
+    def compact(self, upto: int) -> str:
+        """Roll every batch up to ``upto`` into one snapshot partitioned by day.
+
+        The snapshot is written completely before a row for it is appended to
+        the snapshot ledger; readers then take that snapshot plus the deltas
+        of later batches, pruning the older batch folders by partition.  A
+        compaction that dies before its ledger row is simply run again.  Old
+        delta folders are left for the store's retention policy to remove.
+        """
+        latest = self.latest_snapshot()
+        parts = self._parts(None, latest, upto)
+        path = f"{self.path}/snapshots/upto={upto}"
+        totals = sum_by(parts, self.keys).select(*self.keys, "click_count")
+        totals.repartition(self.write_tasks, "day").write.mode("overwrite").partitionBy("day").parquet(path)
+        self.spark.createDataFrame([(upto, path)], "upto BIGINT, path STRING").coalesce(1).write.mode("append").parquet(f"{self.path}/_snapshots")
+        return path
+
+    def _parts(self, day: str | None, snapshot: tuple[int, str] | None, upto: int | None = None) -> DataFrame:
+        cols = [*self.keys, "click_count"]
         deltas = self.deltas()
+        if snapshot is not None:
+            deltas = deltas.where(F.col("batch_id") > snapshot[0])
+        if upto is not None:
+            deltas = deltas.where(F.col("batch_id") <= upto)
+        parts = deltas.select(*cols)
+        if snapshot is not None:
+            parts = parts.unionByName(read_totals(self.spark, snapshot[1], self.keys))
         if day is not None:
-            deltas = deltas.where(F.col("day") == F.lit(day).cast("date"))
-        return sum_by(deltas, self.keys).select(*self.keys, "click_count")
+            parts = parts.where(F.col("day") == F.lit(day).cast("date"))
+        return parts
+
+    def totals(self, day: str | None = None) -> DataFrame:
+        """Current totals per key: the latest snapshot plus later deltas.
+
+        With ``day`` only that day's folders are read.
+        """
+        return sum_by(self._parts(day, self.latest_snapshot()), self.keys).select(*self.keys, "click_count")
 
     def write_totals(self, path: str) -> str:
         """Write the totals to ``path`` as a table partitioned by day."""

@@ -33,8 +33,13 @@ def counter_stores(spark: SparkSession, root: str) -> tuple[CounterStore, Counte
     return CounterStore(spark, f"{root}/course", COURSE_KEYS), CounterStore(spark, f"{root}/referrer", REFERRER_KEYS)
 
 
-def count_batch(course: CounterStore, referrer: CounterStore) -> Callable[[DataFrame, int], None]:
-    """The ``foreachBatch`` function adding one batch to both stores."""
+def count_batch(course: CounterStore, referrer: CounterStore, compact_every: int | None = None) -> Callable[[DataFrame, int], None]:
+    """The ``foreachBatch`` function adding one batch to both stores.
+
+    With ``compact_every`` the stores roll their deltas into a snapshot after
+    every that many batches, so readers never list more than that many
+    batches of small files.
+    """
 
     def process(batch: DataFrame, batch_id: int) -> None:
         clicks = parse_access_log(batch).where(is_course_click()).select(*MESSAGE_KEY, "event_time", "course_id", "referrer")
@@ -48,6 +53,9 @@ def count_batch(course: CounterStore, referrer: CounterStore) -> Callable[[DataF
                 referrer.write_batch(daily_referrer_clicks(with_host(clicks)), batch_id)
         finally:
             clicks.unpersist()
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            course.compact(batch_id)
+            referrer.compact(batch_id)
 
     return process
 
@@ -59,6 +67,7 @@ def start_click_counters(
     trigger_seconds: float | None = 5,
     course_seed: DataFrame | None = None,
     referrer_seed: DataFrame | None = None,
+    compact_every: int | None = None,
 ) -> StreamingQuery:
     """Start the job on a message stream.
 
@@ -74,7 +83,7 @@ def start_click_counters(
     writer = (
         distinct_messages(messages)
         .writeStream.queryName(f"click_counters_{abs(hash(store_root)) % 10**8}")
-        .foreachBatch(count_batch(course, referrer))
+        .foreachBatch(count_batch(course, referrer, compact_every))
         .option("checkpointLocation", checkpoint)
     )
     return with_trigger(writer, trigger_seconds).start()
@@ -94,13 +103,16 @@ def main(argv: Sequence[str] | None = None) -> None:
     parser.add_argument("--course-counters", help="Parquet of stored course counters (row_key, click_count)")
     parser.add_argument("--referrer-counters", help="Parquet of stored referrer counters (row_key, click_count)")
     parser.add_argument("--trigger-seconds", type=float, default=5)
+    parser.add_argument("--compact-every", type=int, default=720, help="batches between store compactions (720 = one hour of 5 s batches)")
     args = parser.parse_args(argv)
     spark = build_session(app_name="click-counters")
     options = dict(o.split("=", 1) for o in args.option)
     messages = read_topics(spark, args.bootstrap_servers, args.topics, options)
     course_seed = stored_course_counts(spark.read.parquet(args.course_counters)) if args.course_counters else None
     referrer_seed = stored_referrer_counts(spark.read.parquet(args.referrer_counters)) if args.referrer_counters else None
-    query = start_click_counters(messages, args.store, args.checkpoint, args.trigger_seconds, course_seed, referrer_seed)
+    query = start_click_counters(
+        messages, args.store, args.checkpoint, args.trigger_seconds, course_seed, referrer_seed, args.compact_every
+    )
     query.awaitTermination()
 
 

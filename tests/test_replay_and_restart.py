@@ -66,10 +66,13 @@ def test_stream_equals_batch_across_files_and_redelivery(spark, odd_dir, scratch
     _write_arrival_files(odd_dir, f"{scratch}/in")
     course_seed, referrer_seed = _seeds(spark, odd_dir)
     stream = read_message_files(spark, f"{scratch}/in", max_files_per_trigger=1)
-    query = click_counters.start_click_counters(stream, f"{scratch}/stores", f"{scratch}/ckpt", None, course_seed, referrer_seed)
+    query = click_counters.start_click_counters(
+        stream, f"{scratch}/stores", f"{scratch}/ckpt", None, course_seed, referrer_seed, compact_every=1
+    )
     run_to_end(query)
     course, referrer = click_counters.counter_stores(spark, f"{scratch}/stores")
     assert course.deltas().select("batch_id").distinct().count() == 4  # seed + three files
+    assert course.latest_snapshot()[0] >= 2  # compacted after the last file at least
     assert _rows(course.totals()) == _expected_course_totals(spark, odd_dir)
     assert _rows(referrer.totals()) == _expected_referrer_totals(spark, odd_dir)
 
@@ -158,3 +161,22 @@ def test_sql_append_sink_appends_once(spark, scratch):
     sink.add(b0, "q")
     sink.add(b0, "q")
     assert sorted(tuple(r) for r in sink.read().collect()) == [("a", 1), ("a", 2)]
+
+
+def test_compaction_keeps_totals(spark, odd_dir, scratch):
+    clicks = logs.course_clicks(read_table(spark, odd_dir, "access_log"), keep_arrival=True)
+    store = CounterStore(spark, f"{scratch}/store", COURSE_KEYS)
+    store.seed(counters.stored_course_counts(read_table(spark, odd_dir, "course_counters")))
+    cuts = ["2024-05-10", "2024-05-20"]
+    arrival = F.col("kafka_ts")
+    pieces = [arrival < cuts[0], (arrival >= cuts[0]) & (arrival < cuts[1]), arrival >= cuts[1]]
+    store.write_batch(counts.daily_course_clicks(clicks.where(pieces[0])), 0)
+    store.compact(0)
+    store.write_batch(counts.daily_course_clicks(clicks.where(pieces[1])), 1)
+    store.compact(1)
+    store.compact(1)  # a rerun of the same compaction
+    store.write_batch(counts.daily_course_clicks(clicks.where(pieces[2])), 2)
+    expected = _expected_course_totals(spark, odd_dir)
+    assert _rows(store.totals()) == expected
+    day = "2024-05-15"
+    assert _rows(store.totals(day=day)) == [r for r in expected if str(r[0]) == day]

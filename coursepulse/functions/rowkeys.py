@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 # yyyyMMdd, underscore, optionally signed integer course id.
 COURSE_KEY_PATTERN = r"^([0-9]{8})_([+-]?[0-9]+)\z"
 # yyyyMMdd, underscore, host (may be empty or hold '_'), underscore, course id.
-REFERRER_KEY_PATTERN = r"^([0-9]{8})_(.*)_([+-]?[0-9]+)\z"
+# (?s) lets the host hold line breaks too: hosts keep a stray '\r' verbatim.
+REFERRER_KEY_PATTERN = r"(?s)^([0-9]{8})_(.*)_([+-]?[0-9]+)\z"
 
 
 def _col(c: Column | str) -> Column:

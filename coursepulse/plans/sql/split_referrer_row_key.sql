@@ -1,9 +1,9 @@
 WITH k AS (
   SELECT row_key, click_count,
-         regexp_matches(row_key, '^([0-9]{8})_(.*)_([+-]?[0-9]+)\z') AS m,
-         CAST(try_strptime(regexp_extract(row_key, '^([0-9]{8})_(.*)_([+-]?[0-9]+)\z', 1), '%Y%m%d') AS DATE) AS d,
-         regexp_extract(row_key, '^([0-9]{8})_(.*)_([+-]?[0-9]+)\z', 2) AS h,
-         TRY_CAST(regexp_extract(row_key, '^([0-9]{8})_(.*)_([+-]?[0-9]+)\z', 3) AS INTEGER) AS c
+         regexp_matches(row_key, '(?s)^([0-9]{8})_(.*)_([+-]?[0-9]+)\z') AS m,
+         CAST(try_strptime(regexp_extract(row_key, '(?s)^([0-9]{8})_(.*)_([+-]?[0-9]+)\z', 1), '%Y%m%d') AS DATE) AS d,
+         regexp_extract(row_key, '(?s)^([0-9]{8})_(.*)_([+-]?[0-9]+)\z', 2) AS h,
+         TRY_CAST(regexp_extract(row_key, '(?s)^([0-9]{8})_(.*)_([+-]?[0-9]+)\z', 3) AS INTEGER) AS c
   FROM referrer_counters
 )
 SELECT row_key,

@@ -130,7 +130,13 @@ def test_tokens(spark, text, expected):
 
 
 def test_row_keys_round_trip(spark):
-    rows = [(dt.date(2024, 5, 1), "my_search.example:8080", -7), (dt.date(2024, 12, 31), "", 0), (dt.date(2024, 2, 29), "a_b_c", 1460)]
+    rows = [
+        (dt.date(2024, 5, 1), "my_search.example:8080", -7),
+        (dt.date(2024, 12, 31), "", 0),
+        (dt.date(2024, 2, 29), "a_b_c", 1460),
+        (dt.date(2024, 5, 2), "a.example\r", 5),
+        (dt.date(2024, 5, 3), "x\ny_z", 6),
+    ]
     df = spark.createDataFrame(rows, "day DATE, host STRING, course_id INT")
     back = df.select(
         course_row_key("day", "course_id").alias("ck"), referrer_row_key("day", "host", "course_id").alias("rk")

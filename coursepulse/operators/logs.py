@@ -27,9 +27,9 @@ from coursepulse.schemas import MESSAGE_KEY
 
 CLICK_COLUMNS = ["ip", "event_time", "course_id", "status_code", "referrer"]
 
-# How long a redelivered copy may trail its original in a stream.  Copies
-# carry the original arrival time, so anything older is a copy already seen.
-DEFAULT_REDELIVERY_HORIZON = "10 minutes"
+# How long (in processing time) a stream remembers a message's coordinates
+# to recognise a redelivered copy of it.
+DEFAULT_REDELIVERY_HORIZON = "1 hour"
 
 
 def distinct_messages(df: DataFrame, horizon: str = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
@@ -40,16 +40,20 @@ def distinct_messages(df: DataFrame, horizon: str = DEFAULT_REDELIVERY_HORIZON)
     copies are therefore removed with ``distinct``, which Spark runs as a
     hash aggregation with a map-side combine (``dropDuplicates`` on the
     coordinates would keep ``first()`` of string columns and fall back to a
-    sort-based aggregation).  In a stream the coordinates are de-duplicated
-    with state kept only for ``horizon`` of queue arrival time (``kafka_ts``
-    must then be a column), so the state does not grow with the stream.
+    sort-based aggregation).
+
+    In a stream the coordinates are de-duplicated with state that expires
+    ``horizon`` of *processing* time after a message was first seen.  The
+    watermark runs on the micro-batch time, which never goes backwards, so
+    no genuine message is ever dropped as late, however far its arrival time
+    trails other partitions; a copy is recognised if it comes within the
+    horizon of its original, and state stays bounded by the messages of one
+    horizon.  (A Kafka source never yields one offset twice across committed
+    batches; copies come from at-least-once exports of the message log.)
     """
     if df.isStreaming:
-        # Watermarks need an instant: read the zoneless arrival time as UTC.
-        epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-        arrival = F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col("kafka_ts")))
         columns = df.columns
-        marked = df.withColumn("_arrival", arrival).withWatermark("_arrival", horizon)
+        marked = df.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", horizon)
         return marked.dropDuplicatesWithinWatermark(MESSAGE_KEY).select(*columns)
     return df.distinct()
 

@@ -30,11 +30,12 @@ def odd_dir(data_root):
     return f"{data_root}/odd"
 
 
-def _write_arrival_files(odd_dir, folder, parts=3, copies_into_last=20):
-    """The odd access log cut into ``parts`` files in arrival order; the last
-    file also repeats messages of the first (a late redelivery)."""
+def _write_arrival_files(odd_dir, folder, parts=3, copies_into_last=20, order="ascending"):
+    """The odd access log cut into ``parts`` files by arrival time (oldest
+    first, or newest first with ``order="descending"``); the last file also
+    repeats messages of the first (a late redelivery)."""
     table = pq.read_table(f"{odd_dir}/access_log.parquet")
-    table = table.take(pc.sort_indices(table, sort_keys=[("kafka_ts", "ascending")]))
+    table = table.take(pc.sort_indices(table, sort_keys=[("kafka_ts", order)]))
     n = table.num_rows
     bounds = [n * i // parts for i in range(parts + 1)]
     os.makedirs(folder, exist_ok=True)
@@ -77,6 +78,18 @@ def test_stream_equals_batch_across_files_and_redelivery(spark, odd_dir, scratch
     assert _rows(referrer.totals()) == _expected_referrer_totals(spark, odd_dir)
 
 
+def test_lagging_arrivals_are_never_dropped(spark, odd_dir, scratch):
+    # Newest messages first: every later file trails the arrival times seen so far.
+    _write_arrival_files(odd_dir, f"{scratch}/in", order="descending")
+    course_seed, referrer_seed = _seeds(spark, odd_dir)
+    stream = read_message_files(spark, f"{scratch}/in", max_files_per_trigger=1)
+    query = click_counters.start_click_counters(stream, f"{scratch}/stores", f"{scratch}/ckpt", None, course_seed, referrer_seed)
+    run_to_end(query)
+    course, referrer = click_counters.counter_stores(spark, f"{scratch}/stores")
+    assert _rows(course.totals()) == _expected_course_totals(spark, odd_dir)
+    assert _rows(referrer.totals()) == _expected_referrer_totals(spark, odd_dir)
+
+
 def test_restart_continues_without_loss_or_repeat(spark, odd_dir, scratch):
     files = _write_arrival_files(odd_dir, f"{scratch}/all")
     inbox = f"{scratch}/in"

@@ -193,3 +193,16 @@ def test_compaction_keeps_totals(spark, odd_dir, scratch):
     assert _rows(store.totals()) == expected
     day = "2024-05-15"
     assert _rows(store.totals(day=day)) == [r for r in expected if str(r[0]) == day]
+
+
+def test_reports_read_the_stream_job_stores(spark, odd_dir, scratch):
+    from coursepulse.plans import reports
+
+    _write_arrival_files(odd_dir, f"{scratch}/in")
+    course_seed, referrer_seed = _seeds(spark, odd_dir)
+    stream = read_message_files(spark, f"{scratch}/in", max_files_per_trigger=1)
+    run_to_end(click_counters.start_click_counters(stream, f"{scratch}/stores", f"{scratch}/ckpt", None, course_seed, referrer_seed))
+    assert _rows(reports.course_report_service(spark, odd_dir, store=f"{scratch}/stores/course")) == _rows(
+        reports.course_report_service(spark, odd_dir)
+    )
+    assert _rows(reports.referrer_report(spark, odd_dir, store=f"{scratch}/stores/referrer")) == _rows(reports.referrer_report(spark, odd_dir))

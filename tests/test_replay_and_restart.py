@@ -4,6 +4,7 @@ replays; SQL sinks apply each batch once."""
 from __future__ import annotations
 
 import os
+from collections import Counter
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -202,7 +203,8 @@ def test_reports_read_the_stream_job_stores(spark, odd_dir, scratch):
     course_seed, referrer_seed = _seeds(spark, odd_dir)
     stream = read_message_files(spark, f"{scratch}/in", max_files_per_trigger=1)
     run_to_end(click_counters.start_click_counters(stream, f"{scratch}/stores", f"{scratch}/ckpt", None, course_seed, referrer_seed))
-    assert _rows(reports.course_report_service(spark, odd_dir, store=f"{scratch}/stores/course")) == _rows(
-        reports.course_report_service(spark, odd_dir)
-    )
-    assert _rows(reports.referrer_report(spark, odd_dir, store=f"{scratch}/stores/referrer")) == _rows(reports.referrer_report(spark, odd_dir))
+    def bag(df):
+        return Counter(map(tuple, df.collect()))
+
+    assert bag(reports.course_report_service(spark, odd_dir, store=f"{scratch}/stores/course")) == bag(reports.course_report_service(spark, odd_dir))
+    assert bag(reports.referrer_report(spark, odd_dir, store=f"{scratch}/stores/referrer")) == bag(reports.referrer_report(spark, odd_dir))

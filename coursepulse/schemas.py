@@ -59,3 +59,17 @@ REFERRER_COUNTS = T.StructType(
 
 # Message coordinates: equal coordinates mean a redelivered copy.
 MESSAGE_KEY = ["topic", "kafka_partition", "kafka_offset"]
+
+# A cleaned course click, as the cleaning stream stores it.
+CLICKS = T.StructType(
+    [
+        T.StructField("topic", T.StringType()),
+        T.StructField("kafka_partition", T.IntegerType()),
+        T.StructField("kafka_offset", T.LongType()),
+        T.StructField("ip", T.StringType()),
+        T.StructField("event_time", T.TimestampNTZType()),
+        T.StructField("course_id", T.IntegerType()),
+        T.StructField("status_code", T.IntegerType()),
+        T.StructField("referrer", T.StringType()),
+    ]
+)

@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.operators.logs import CLICK_COLUMNS, distinct_messages, is_course_click, parse_access_log
-from coursepulse.schemas import MESSAGE_KEY
+from coursepulse.schemas import CLICKS, MESSAGE_KEY
 from coursepulse.streaming.common import preview, with_trigger, write_batch_folder
 
 
@@ -86,3 +87,8 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def read_clicks(spark: SparkSession, out: str) -> DataFrame:
+    """The clicks a cleaning or preview stream stored under ``out``."""
+    return spark.read.schema(T.StructType([*CLICKS.fields, T.StructField("batch_id", T.LongType())])).parquet(out)

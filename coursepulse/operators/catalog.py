@@ -14,13 +14,20 @@ def _quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def create_table(spark: SparkSession, namespace: str, table: str, columns: str, location: str) -> bool:
+def create_table(
+    spark: SparkSession, namespace: str, table: str, columns: str, location: str, namespace_location: str | None = None
+) -> bool:
     """Create ``namespace`` and ``namespace.table`` unless they exist.
 
     ``columns`` is a DDL column list such as ``"id STRING, name STRING"``.
-    Returns True when the table was created, False when it already existed.
+    ``namespace_location`` places a new namespace's folder (by default it
+    goes under the session's warehouse folder).  Returns True when the table
+    was created, False when it already existed.
     """
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)}")
+    ns_loc = ""
+    if namespace_location:
+        ns_loc = " LOCATION '" + namespace_location.replace("'", "\\'") + "'"
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote(namespace)}{ns_loc}")
     existed = spark.catalog.tableExists(f"{_quote(namespace)}.{_quote(table)}")
     loc = location.replace("'", "\\'")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(namespace)}.{_quote(table)} ({columns}) USING parquet LOCATION '{loc}'")

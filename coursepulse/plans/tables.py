@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.operators import catalog, cells, keyed
-from coursepulse.session import new_run_dir
+from coursepulse.session import new_run_dir, work_dir
 from coursepulse.sinks.versioned import VersionedTable
 from coursepulse.sources.tables import read_table
 
@@ -31,6 +31,11 @@ def _edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "cell_edits")
 
 
+def _namespace_dir(spark: SparkSession, namespace: str) -> str:
+    """Folder for a namespace the jobs create, under the work folder."""
+    return f"{work_dir(spark)}/catalog/{namespace}.db"
+
+
 def _write_new(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
     """Write ``df`` to a fresh folder and read it back."""
     path = new_run_dir(spark, job)
@@ -124,7 +129,9 @@ def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     profile cells into it and return the catalog table."""
     namespace, name = "profiles", f"profile_cells_{uuid.uuid4().hex[:8]}"
     location = new_run_dir(spark, "create-table")
-    catalog.create_table(spark, namespace, name, "row_key STRING, family STRING, qualifier STRING, value STRING, ts BIGINT", location)
+    catalog.create_table(
+        spark, namespace, name, "row_key STRING, family STRING, qualifier STRING, value STRING, ts BIGINT", location, _namespace_dir(spark, namespace)
+    )
     _cells(spark, data_dir).select(*cells.CELL_COLUMNS).write.insertInto(f"profiles.{name}")
     catalog.create_table(spark, namespace, name, "row_key STRING, family STRING, qualifier STRING, value STRING, ts BIGINT", location)
     return spark.table(f"profiles.{name}")
@@ -136,7 +143,7 @@ def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     the namespace went too."""
     namespace, name = f"accounts_{uuid.uuid4().hex[:8]}", "user_accounts"
     location = new_run_dir(spark, "drop-table")
-    catalog.create_table(spark, namespace, name, "id STRING, name STRING, passwd STRING", location)
+    catalog.create_table(spark, namespace, name, "id STRING, name STRING, passwd STRING", location, _namespace_dir(spark, namespace))
     _accounts(spark, data_dir).select("id", "name", "passwd").write.insertInto(f"{namespace}.{name}")
     held = spark.table(f"{namespace}.{name}").groupBy().agg(F.count(F.lit(1)).alias("rows")).collect()[0]["rows"]
     dropped = catalog.drop_table(spark, namespace, name)
@@ -156,7 +163,9 @@ def apply_account_changes(spark: SparkSession, data_dir: str, root: str | None =
     """
     root = root or new_run_dir(spark, "accounts")
     versions = VersionedTable(spark, root)
-    catalog.create_table(spark, "accounts", "user_accounts", "id STRING, name STRING, passwd STRING", versions.version_path(-1))
+    catalog.create_table(
+        spark, "accounts", "user_accounts", "id STRING, name STRING, passwd STRING", versions.version_path(-1), _namespace_dir(spark, "accounts")
+    )
     latest = versions.latest()
     if latest is None:
         current, applied = _accounts(spark, data_dir).select("id", "name", "passwd"), None

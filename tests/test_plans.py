@@ -55,6 +55,25 @@ def test_one_day_report_reads_one_partition(spark, sf):
     assert "PartitionFilters: [isnotnull(day" in text and "(day#" in text and "= 2024-05-15)" in text
 
 
+def test_one_day_referrer_report_reads_one_partition(spark, sf):
+    store = counters.referrer_store(spark, sf)
+    text = formatted(reports.referrer_report(spark, sf, store=store.path))
+    assert "PartitionFilters: [isnotnull(day" in text and "= 2024-05-15)" in text
+    assert "StringStartsWith(host,www.seekfast.example)" in text
+
+
+def test_spread_only_splits_coarse_inputs(spark, sf, scratch):
+    from coursepulse.sources.tables import spread
+
+    spark.range(1000).coalesce(1).write.parquet(f"{scratch}/one")
+    single = spark.read.parquet(f"{scratch}/one")
+    assert single.rdd.getNumPartitions() == 1
+    assert spread(single, 8).rdd.getNumPartitions() == 8
+    spark.range(1000).repartition(16).write.parquet(f"{scratch}/many")
+    many = spark.read.parquet(f"{scratch}/many")
+    assert spread(many, 8) is many
+
+
 def test_prefix_scan_is_pushed_to_parquet(spark, sf):
     text = formatted(counters.prefix_scan(spark, sf))
     assert "StringStartsWith(row_key,20240515_120)" in text
@@ -74,3 +93,11 @@ def test_message_dedup_combines_map_side(spark, sf):
     text = formatted(clicks.course_clicks(spark, sf))
     assert "HashAggregate" in text and "SortAggregate" not in text
     assert "ReadSchema: struct<topic:string,kafka_partition:int,kafka_offset:bigint,value:string>" in text
+
+
+def test_job_runner_finds_jobs():
+    from coursepulse.__main__ import find_job
+
+    assert find_job("daily_course_clicks") is clicks.daily_course_clicks
+    with pytest.raises(SystemExit):
+        find_job("no_such_job")

@@ -110,15 +110,18 @@ def is_course_click() -> F.Column:
     return F.col("reject_reason").isNull() & (F.col("course_id") != 0)
 
 
-def course_clicks(messages: DataFrame, keep_arrival: bool = False) -> DataFrame:
+def course_clicks(messages: DataFrame, keep_arrival: bool = False, columns: list[str] | None = None) -> DataFrame:
     """Distinct messages that are accepted clicks on a course.
 
     Status, method and ip are not filtered: error pages and crawlers count.
-    With ``keep_arrival`` the queue arrival time ``kafka_ts`` is kept.
+    ``columns`` (default: all click columns) are the click columns kept next
+    to the coordinates; they are chosen before the de-duplication, so its
+    shuffle carries only what the caller uses.  With ``keep_arrival`` the
+    queue arrival time ``kafka_ts`` is kept too.
     """
-    extra = ["kafka_ts"] if keep_arrival else []
+    cols = [*(columns or CLICK_COLUMNS), *(["kafka_ts"] if keep_arrival else [])]
     clicks = parse_access_log(messages).where(is_course_click())
-    return distinct_messages(clicks.select(*MESSAGE_KEY, *CLICK_COLUMNS, *extra)).select(*MESSAGE_KEY, *CLICK_COLUMNS, *extra)
+    return distinct_messages(clicks.select(*MESSAGE_KEY, *cols))
 
 
 def with_host(clicks: DataFrame) -> DataFrame:
@@ -187,7 +190,7 @@ def late_clicks_by_day(messages: DataFrame) -> DataFrame:
     """Per event day: course clicks, those that arrived on a later day, and
     the largest arrival delay in whole seconds (negative when the line's time
     is ahead of its arrival)."""
-    clicks = course_clicks(messages, keep_arrival=True)
+    clicks = course_clicks(messages, keep_arrival=True, columns=["event_time"])
     delay_us = F.timestamp_diff("MICROSECOND", F.col("event_time"), F.col("kafka_ts"))
     delay_s = ((delay_us - F.pmod(delay_us, F.lit(1_000_000))) / 1_000_000).cast("bigint")
     day = F.col("event_time").cast("date")

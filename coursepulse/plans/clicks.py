@@ -8,6 +8,10 @@ from coursepulse.operators import counters, counts, logs
 from coursepulse.sources.tables import read_spread
 
 
+# Click columns the daily counts use.
+DAILY_COLUMNS = ["event_time", "course_id"]
+
+
 def access_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_spread(spark, data_dir, "access_log")
 
@@ -49,7 +53,7 @@ def with_referrer_host(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_course_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Course clicks per event day and course."""
-    return counts.daily_course_clicks(logs.course_clicks(access_log(spark, data_dir)))
+    return counts.daily_course_clicks(logs.course_clicks(access_log(spark, data_dir), columns=DAILY_COLUMNS))
 
 
 def daily_referrer_clicks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def course_store(spark: SparkSession, data_dir: str, batch_id: int = 0) -> Count
     daily course clicks as batch ``batch_id``."""
     store = CounterStore(spark, f"{new_run_dir(spark, 'course-counters')}/store", COURSE_KEYS)
     stored = counters.stored_course_counts(read_table(spark, data_dir, "course_counters"))
-    daily = counts.daily_course_clicks(logs.course_clicks(read_spread(spark, data_dir, "access_log")))
+    daily = counts.daily_course_clicks(logs.course_clicks(read_spread(spark, data_dir, "access_log"), columns=["event_time", "course_id"]))
     store.seed_and_write_batch(stored, daily, batch_id)
     return store
 

@@ -89,6 +89,12 @@ def test_titles_are_broadcast(spark, sf):
     assert "BroadcastHashJoin" in text
 
 
+def test_counting_dedup_shuffles_only_what_it_counts(spark, sf):
+    text = formatted(clicks.daily_course_clicks(spark, sf))
+    keys = [line for line in text.splitlines() if line.startswith("Keys [")]
+    assert keys and all("referrer" not in k and "ip#" not in k for k in keys)
+
+
 def test_message_dedup_combines_map_side(spark, sf):
     text = formatted(clicks.course_clicks(spark, sf))
     assert "HashAggregate" in text and "SortAggregate" not in text

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,15 @@ from coursepulse.schemas import MESSAGE_KEY
 from coursepulse.streaming.common import with_trigger
 
 
+def both(first: Callable[[], object], second: Callable[[], object]) -> None:
+    """Run two independent Spark actions at the same time and wait for both;
+    an error in either is raised."""
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        futures = [pool.submit(first), pool.submit(second)]
+        for future in futures:
+            future.result()
+
+
 def counter_stores(spark: SparkSession, root: str) -> tuple[CounterStore, CounterStore]:
     """The course and referrer counter stores kept under ``root``."""
     return CounterStore(spark, f"{root}/course", COURSE_KEYS), CounterStore(spark, f"{root}/referrer", REFERRER_KEYS)
@@ -49,8 +59,11 @@ def count_batch(course: CounterStore, referrer: CounterStore, compact_every: int
             # and commits) and fills the cache; a batch without course clicks,
             # such as the state-cleaning batches Spark runs, writes nothing.
             if clicks.count():
-                course.write_batch(daily_course_clicks(clicks), batch_id)
-                referrer.write_batch(daily_referrer_clicks(with_host(clicks)), batch_id)
+                # The two stores are independent: their jobs run side by side.
+                both(
+                    lambda: course.write_batch(daily_course_clicks(clicks), batch_id),
+                    lambda: referrer.write_batch(daily_referrer_clicks(with_host(clicks)), batch_id),
+                )
         finally:
             clicks.unpersist()
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
@@ -76,10 +89,10 @@ def start_click_counters(
     """
     spark = messages.sparkSession
     course, referrer = counter_stores(spark, store_root)
-    if course_seed is not None:
-        course.seed(course_seed)
-    if referrer_seed is not None:
-        referrer.seed(referrer_seed)
+    both(
+        lambda: course_seed is not None and course.seed(course_seed),
+        lambda: referrer_seed is not None and referrer.seed(referrer_seed),
+    )
     writer = (
         distinct_messages(messages)
         .writeStream.queryName(f"click_counters_{abs(hash(store_root)) % 10**8}")

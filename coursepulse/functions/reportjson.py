@@ -19,7 +19,3 @@ def report_json(name: Column | str, value: Column | str) -> Column:
     entries = F.sort_array(F.collect_list(F.struct(n.alias("name"), v.alias("value"))))
     return F.to_json(entries, {"ignoreNullFields": "false"})
 
-
-def empty_report() -> Column:
-    """The report of a request that matches nothing."""
-    return F.lit("[]")

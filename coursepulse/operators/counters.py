@@ -73,12 +73,6 @@ def stored_referrer_counts(counters: DataFrame) -> DataFrame:
     return sum_by(parsed, REFERRER_KEYS)
 
 
-def add_counts(base: DataFrame, deltas: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``base + deltas`` per key; a side without the key counts 0."""
-    cols = [*keys, "click_count"]
-    return sum_by(base.select(*cols).unionByName(deltas.select(*cols)), keys)
-
-
 def lookup_counts(keys: DataFrame, counts: DataFrame, key_cols: Sequence[str], out: str = "click_count") -> DataFrame:
     """Each requested key with its count, 0 when no counter exists."""
     found = counts.select(*key_cols, F.col("click_count").alias("_found"))

@@ -55,9 +55,5 @@ def batch_start(ts: str, seconds: int = 5) -> F.Column:
 
 def interval_word_count(lines: DataFrame, ts: str, value: str = "value", seconds: int = 5) -> DataFrame:
     """Word occurrences per epoch-aligned arrival interval of ``seconds``."""
-    words = lines.select(F.window(ts, f"{seconds} seconds").start.alias("batch_start"), F.explode(tokens(value)).alias("word"))
-    return (
-        words.groupBy("batch_start", "word")
-        .agg(F.count(F.lit(1)).alias("word_count"))
-        .select(F.col("batch_start").cast("timestamp_ntz").alias("batch_start"), "word", "word_count")
-    )
+    words = lines.select(batch_start(ts, seconds).alias("batch_start"), F.explode(tokens(value)).alias("word"))
+    return words.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("word_count"))

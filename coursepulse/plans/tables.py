@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.operators import catalog, cells, keyed
-from coursepulse.session import new_run_dir, work_dir
+from coursepulse.session import both, new_run_dir, work_dir
 from coursepulse.sinks.versioned import VersionedTable
 from coursepulse.sources.tables import read_table
 
@@ -43,6 +43,14 @@ def _write_new(df: DataFrame, spark: SparkSession, job: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def _write_with_rejects(spark: SparkSession, table: DataFrame, rejects: DataFrame, job: str) -> DataFrame:
+    """Write the new table and its rejected edits side by side to a fresh
+    folder; return the new table."""
+    run = new_run_dir(spark, job)
+    both(lambda: rejects.write.parquet(f"{run}/rejects"), lambda: table.write.parquet(f"{run}/table"))
+    return spark.read.parquet(f"{run}/table")
+
+
 def table_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of every row of the profile table."""
     return _cells(spark, data_dir).select(*cells.CELL_COLUMNS)
@@ -78,10 +86,7 @@ def put_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def put_cells_checked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile table after the puts of declared families; rejects go to a side table."""
     table, rejects = cells.put_cells_checked(_cells(spark, data_dir), _edits(spark, data_dir))
-    run = new_run_dir(spark, "put-cells-checked")
-    rejects.write.parquet(f"{run}/rejects")
-    table.write.parquet(f"{run}/table")
-    return spark.read.parquet(f"{run}/table")
+    return _write_with_rejects(spark, table, rejects, "put-cells-checked")
 
 
 def put_cells_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,10 +104,7 @@ def delete_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_cell_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile table after the whole edit log; undeclared families go to a side table."""
     table, rejects = cells.apply_cell_edits(_cells(spark, data_dir), _edits(spark, data_dir))
-    run = new_run_dir(spark, "apply-cell-edits")
-    rejects.write.parquet(f"{run}/rejects")
-    table.write.parquet(f"{run}/table")
-    return spark.read.parquet(f"{run}/table")
+    return _write_with_rejects(spark, table, rejects, "apply-cell-edits")
 
 
 def _accounts(spark: SparkSession, data_dir: str) -> DataFrame:

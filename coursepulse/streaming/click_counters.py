@@ -16,28 +16,18 @@ from __future__ import annotations
 
 import argparse
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.operators.counters import COURSE_KEYS, REFERRER_KEYS, CounterStore
 from coursepulse.operators.counts import daily_course_clicks, daily_referrer_clicks
 from coursepulse.operators.logs import distinct_messages, is_course_click, parse_access_log, with_host
 from coursepulse.schemas import MESSAGE_KEY
+from coursepulse.session import both
 from coursepulse.streaming.common import with_trigger
 
 
-def both(first: Callable[[], object], second: Callable[[], object]) -> None:
-    """Run two independent Spark actions at the same time and wait for both;
-    an error in either is raised."""
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        futures = [pool.submit(first), pool.submit(second)]
-        for future in futures:
-            future.result()
-
-
 def counter_stores(spark: SparkSession, root: str) -> tuple[CounterStore, CounterStore]:
     """The course and referrer counter stores kept under ``root``."""
     return CounterStore(spark, f"{root}/course", COURSE_KEYS), CounterStore(spark, f"{root}/referrer", REFERRER_KEYS)

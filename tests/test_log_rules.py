@@ -5,7 +5,6 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from coursepulse.functions.rowkeys import course_row_key, parse_course_row_key, parse_referrer_row_key, referrer_row_key
 from coursepulse.functions.shares import percent_half_up

@@ -208,3 +208,22 @@ def test_reports_read_the_stream_job_stores(spark, odd_dir, scratch):
 
     assert bag(reports.course_report_service(spark, odd_dir, store=f"{scratch}/stores/course")) == bag(reports.course_report_service(spark, odd_dir))
     assert bag(reports.referrer_report(spark, odd_dir, store=f"{scratch}/stores/referrer")) == bag(reports.referrer_report(spark, odd_dir))
+
+
+def test_streamed_word_totals_equal_the_batch_count_after_a_restart(spark, odd_dir, scratch):
+    from coursepulse.plans import words as word_jobs
+    from coursepulse.sources.lines import read_line_files
+    from coursepulse.streaming import words
+
+    table = pq.read_table(f"{odd_dir}/text_lines.parquet")
+    table = table.take(pc.sort_indices(table, sort_keys=[("arrival_ts", "ascending")]))
+    n = table.num_rows
+    os.makedirs(f"{scratch}/in")
+    pq.write_table(table.slice(0, n // 2), f"{scratch}/in/part-0.parquet")
+    sink = words.word_totals_sink(spark, derby_url(f"{scratch}/db"))
+    first = words.start_word_totals_sql(read_line_files(spark, f"{scratch}/in", 1), sink, f"{scratch}/ckpt", "lines", None)
+    run_to_end(first)
+    pq.write_table(table.slice(n // 2), f"{scratch}/in/part-1.parquet")
+    second = words.start_word_totals_sql(read_line_files(spark, f"{scratch}/in", 1), sink, f"{scratch}/ckpt", "lines", None)
+    run_to_end(second)
+    assert _rows(sink.read()) == _rows(word_jobs.word_count(spark, odd_dir))

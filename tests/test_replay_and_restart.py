@@ -227,3 +227,20 @@ def test_streamed_word_totals_equal_the_batch_count_after_a_restart(spark, odd_d
     second = words.start_word_totals_sql(read_line_files(spark, f"{scratch}/in", 1), sink, f"{scratch}/ckpt", "lines", None)
     run_to_end(second)
     assert _rows(sink.read()) == _rows(word_jobs.word_count(spark, odd_dir))
+
+
+def test_interval_counts_add_up_when_an_interval_spans_micro_batches(spark, odd_dir, scratch):
+    from coursepulse.operators.counts import interval_word_count
+    from coursepulse.sources.lines import read_line_files
+    from coursepulse.streaming import words
+
+    table = pq.read_table(f"{odd_dir}/text_lines.parquet")
+    os.makedirs(f"{scratch}/in")
+    # Alternate lines go to two files, so busy 5-second intervals straddle both batches.
+    every_other = pc.equal(pc.bit_wise_and(pc.cast(table["line_no"], "int64"), 1), 0)
+    pq.write_table(table.filter(every_other), f"{scratch}/in/part-0.parquet")
+    pq.write_table(table.filter(pc.invert(every_other)), f"{scratch}/in/part-1.parquet")
+    query = words.start_line_word_counts(read_line_files(spark, f"{scratch}/in", 1), f"{scratch}/out", f"{scratch}/ckpt", None)
+    run_to_end(query)
+    expected = interval_word_count(read_table(spark, odd_dir, "text_lines"), "arrival_ts")
+    assert _rows(words.read_interval_counts(spark, f"{scratch}/out")) == _rows(expected)

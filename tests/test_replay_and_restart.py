@@ -244,3 +244,18 @@ def test_interval_counts_add_up_when_an_interval_spans_micro_batches(spark, odd_
     run_to_end(query)
     expected = interval_word_count(read_table(spark, odd_dir, "text_lines"), "arrival_ts")
     assert _rows(words.read_interval_counts(spark, f"{scratch}/out")) == _rows(expected)
+
+
+def test_clean_click_stream_neither_loses_nor_repeats_across_a_restart(spark, odd_dir, scratch):
+    from coursepulse.streaming import clean_clicks
+
+    files = _write_arrival_files(odd_dir, f"{scratch}/all", parts=2)
+    inbox = f"{scratch}/in"
+    os.makedirs(inbox)
+    os.link(files[0], f"{inbox}/part-0.parquet")
+    run_to_end(clean_clicks.start_clean_clicks(read_message_files(spark, inbox, max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ckpt", None, show_rows=None))
+    os.link(files[1], f"{inbox}/part-1.parquet")
+    run_to_end(clean_clicks.start_clean_clicks(read_message_files(spark, inbox, max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ckpt", None, show_rows=None))
+    got = clean_clicks.read_clicks(spark, f"{scratch}/out").drop("batch_id")
+    expected = logs.course_clicks(read_table(spark, odd_dir, "access_log"))
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))

@@ -259,3 +259,23 @@ def test_clean_click_stream_neither_loses_nor_repeats_across_a_restart(spark, od
     got = clean_clicks.read_clicks(spark, f"{scratch}/out").drop("batch_id")
     expected = logs.course_clicks(read_table(spark, odd_dir, "access_log"))
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_message_stream_keeps_one_row_per_message_across_a_restart(spark, odd_dir, scratch):
+    files = _write_arrival_files(odd_dir, f"{scratch}/all", parts=2, copies_into_last=200)
+    inbox = f"{scratch}/in"
+    os.makedirs(inbox)
+
+    def run():
+        stream = logs.distinct_messages(read_message_files(spark, inbox, max_files_per_trigger=1)).select("topic", "kafka_partition", "kafka_offset", "value")
+        writer = stream.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ckpt")
+        run_to_end(writer.trigger(availableNow=True).start())
+
+    os.link(files[0], f"{inbox}/part-0.parquet")
+    run()
+    # The second file repeats 200 messages of the first, delivered after the restart.
+    os.link(files[1], f"{inbox}/part-1.parquet")
+    run()
+    got = spark.read.parquet(f"{scratch}/out")
+    expected = read_table(spark, odd_dir, "access_log").select("topic", "kafka_partition", "kafka_offset", "value").distinct()
+    assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))

@@ -10,10 +10,11 @@ regions find the links:
    it shares the longest prefix.  The denser a region, the longer that prefix:
    depth adapts by itself.  This links nearly all of a group at linear cost.
 2. In regions that still hold several components, every set outside the
-   region's largest component is compared with all sets of other components,
-   first by signature, in blocks.
+   region's largest component is compared with all sets of other components, in
+   blocks.  This takes fewer trees, as it only has to find what the first pass
+   left: a set whose few links all lie inside dense groups.
 
-A link counts only when the full shingle sets confirm it.  At a similarity of
+A link counts only when the full shingle sets confirm it, in either pass.  At a similarity of
 0.8, two sets meet in a region of at least one tree with probability
 1 - (1 - 0.8^4)^32, all but one in 20 million.  The second pass costs most
 where many texts share much but less than the threshold.
@@ -38,8 +39,8 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 #: A shingle is kept as the top 52 bits of its hash; the low 12 hold its row while a slice is sorted.
 _ROW_BITS = np.uint64(12)
-#: Signatures this far below the threshold rule a pair out: more than five standard deviations.
-_SIGNATURE_SLACK = 0.2
+#: The second pass looks at the regions of so many trees.
+LATE_TREES = 12
 _BLOCK = 256
 
 _SIGNATURES = "doc_id long, n_shingles long, set_id long, signature binary"
@@ -144,27 +145,28 @@ def _pairs_of_rows(tree, region, ids, after, same, keep) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(tree[keep]), pa.array(region[keep]), pa.array(ids[keep]), pa.array(after[keep], mask=~same[keep])], names=["tree", "region", "set_id", "next_id"])
 
 
-def _likely(threshold: float):
-    """Pairs of different components whose signatures agree in about the
-    threshold's share of values, from rows that hold a set and a block of sets
-    to compare it with."""
+def _cross_links(percent: int):
+    """Links between two blocks of sets of one region, each with the component of
+    its set: one link per set and foreign component that the full sets confirm."""
 
-    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, parts, blocks = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
-            signature = _matrix(batch.column(2))
-            found_a, found_b = [], []
-            for row in range(len(ids)):
-                block = blocks[row].values
-                near = (_matrix(block.field("signature")) == signature[row]).mean(axis=1) >= threshold
-                near &= block.field("part").to_numpy() != parts[row]
-                other = block.field("set_id").to_numpy()[near]
-                found_a.append(np.full(len(other), ids[row]))
-                found_b.append(other)
-            if ids.size:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(found_a), pa.int64()), pa.array(np.concatenate(found_b), pa.int64())], names=["a", "b"])
-
-    return likely
+    def cross_links(asks: pa.Table, members: pa.Table) -> pa.Table:
+        of_a = [np.frombuffer(x.as_buffer(), dtype=np.uint64) for x in asks.column("shingles")]
+        ids, parts, sizes = asks.column("set_id").to_numpy(), asks.column("part").to_numpy(), np.array([len(x) for x in of_a])
+        shingles = np.concatenate([*of_a, np.zeros(0, dtype=np.uint64)])
+        order = np.argsort(shingles)
+        shingles, owners = shingles[order], np.repeat(np.arange(len(of_a)), sizes)[order]
+        found: list[tuple[int, int]] = []
+        for set_id, part, one in zip(members.column("set_id").to_pylist(), members.column("part").to_pylist(), members.column("shingles"), strict=True):
+            mine = np.frombuffer(one.as_buffer(), dtype=np.uint64)
+            low, high = np.searchsorted(shingles, mine), np.searchsorted(shingles, mine, side="right")
+            n = high - low
+            at = np.repeat(low - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(n.sum())
+            shared = np.bincount(owners[at], minlength=len(ids))
+            near = np.flatnonzero((100 * shared >= percent * (sizes + len(mine) - shared)) & (parts != part))
+            found += ((set_id, int(ids[near[k]])) for k in np.unique(parts[near], return_index=True)[1])
+        return pa.table({"a": pa.array([x for x, _ in found], pa.int64()), "b": pa.array([x for _, x in found], pa.int64())})
+
+    return cross_links
 
 
 def _similar(percent: int):
@@ -223,14 +225,18 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: in
     links = stored(_confirmed(regions.where("next_id is not null").select(F.col("set_id").alias("a"), F.col("next_id").alias("b")), sets, percent), "links")
     parts = stored(components(links), "parts")
 
-    members = regions.join(parts, regions.set_id == parts.node, "left").select("tree", "region", "set_id", F.coalesce("component", "set_id").alias("part"))
+    members = regions.where(F.col("tree") < LATE_TREES).join(parts, regions.set_id == parts.node, "left").select("tree", "region", "set_id", F.coalesce("component", "set_id").alias("part"))
     sizes = members.groupBy("tree", "region", "part").agg(F.count("*").alias("n"))
-    split = sizes.groupBy("tree", "region").agg(F.max_by("part", F.struct("n", "part")).alias("main"), (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
-    open_ = stored(members.join(split, ["tree", "region"]).join(nodes.select("set_id", "signature"), "set_id"), "open-regions")
-    block = F.pmod(F.xxhash64("set_id"), F.ceil(F.col("others") / _BLOCK))
-    blocks = open_.where("part <> main").groupBy("tree", "region", block.alias("block")).agg(F.collect_list(F.struct("set_id", "part", "signature")).alias("block_sets"))
-    likely = open_.join(blocks, ["tree", "region"]).select("set_id", "part", "signature", "block_sets").mapInArrow(_likely(percent / 100 - _SIGNATURE_SLACK), "a long, b long")
-    late = _confirmed(likely, sets, percent)
+    split = sizes.groupBy("tree", "region").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
+    blocks = lambda n: F.ceil(F.col(n) / _BLOCK).cast("int")
+    open_ = stored(members.join(split, ["tree", "region"]).withColumn("hash", F.xxhash64("set_id")), "open-regions").join(sets, "set_id")
+    each = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    own = lambda n: F.pmod("hash", blocks(n).cast("long")).cast("int")
+    key = ["tree", "region", "ask_block", "member_block"]
+    asks = open_.where("part <> main").select("tree", "region", own("others").alias("ask_block"), each("n").alias("member_block"), "set_id", "part", "shingles")
+    others = open_.select("tree", "region", each("others").alias("ask_block"), own("n").alias("member_block"), "set_id", "part", "shingles")
+    others = others.toDF(*others.columns)  # new columns, apart from those of asks
+    late = asks.groupBy(*key).cogroup(others.groupBy(*key)).applyInArrow(_cross_links(percent), "a long, b long")
     parts = components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late))
 
     named = parts.join(nodes.select(F.col("set_id").alias("node"), "doc_id"), "node")

@@ -7,13 +7,17 @@ partitions (dynamic partition overwrite), so a replayed batch replaces its
 own delta instead of adding it twice, late clicks land on their own event
 day without any streaming state, and a reader of one day touches only that
 day's folders.  Totals are the sum of the deltas.
+
+Several writers may share a store.  Each numbers its own batches, so a stream
+that starts over with a new checkpoint adds to what an earlier one left.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
@@ -29,8 +33,7 @@ COURSE_KEYS = ["day", "course_id"]
 REFERRER_KEYS = ["day", "host", "course_id"]
 # Batch id under which the stored starting counters are loaded into a store.
 SEED_BATCH = -1
-# Upper bound on the tasks writing one batch of a counter store.
-MAX_WRITE_TASKS = 128
+_PERIOD = "writer STRING, upto BIGINT, snapshot STRING, deltas STRING"
 
 
 def split_course_row_key(counters: DataFrame) -> DataFrame:
@@ -112,20 +115,20 @@ def range_scan(counters: DataFrame, start: str | None = None, stop: str | None =
 class CounterStore:
     """Additive daily counters as per-batch delta partitions.
 
-    ``path`` belongs to one writer: batch ids come from that writer (a
-    streaming checkpoint, or the caller), so two writers must not share it.
+    ``writer`` names who numbers the batches: the id of a stream, or one name for
+    a caller that counts its own.  The ledger ``_periods`` says for each writer
+    which snapshot holds its older batches and which folder the later ones.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], write_tasks: int | None = None):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], writer: str = "main"):
         self.spark = spark
         self.path = path.rstrip("/")
         self.keys = list(keys)
-        self.deltas_path = f"{self.path}/deltas"
-        # Tasks that write a batch, each owning whole days.  An explicit count
-        # keeps adaptive execution from folding a small batch into one task
-        # that would write every day folder in turn; a micro-batch touches a
-        # day or two and a backfill a few months, so the count stays modest.
-        self.write_tasks = write_tasks or min(spark.sparkContext.defaultParallelism, MAX_WRITE_TASKS)
+        self.writer = writer
+
+    def written_by(self, writer: str) -> CounterStore:
+        """The same store for another writer."""
+        return CounterStore(self.spark, self.path, self.keys, writer)
 
     def _schema(self) -> T.StructType:
         types = {"day": T.DateType(), "host": T.StringType(), "course_id": T.IntegerType()}
@@ -134,6 +137,22 @@ class CounterStore:
             [*fields, T.StructField("click_count", T.LongType()), T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())]
         )
 
+    def _periods(self) -> dict[str, Row]:
+        """Each writer's current period: ``upto`` (last batch in the snapshot, null
+        before the first one), ``snapshot`` and ``deltas``."""
+        try:
+            ledger = self.spark.read.schema(_PERIOD).parquet(f"{self.path}/_periods")
+        except AnalysisException:
+            return {}
+        last = ledger.groupBy("writer").agg(F.max(F.struct("upto", "snapshot", "deltas")).alias("last"))
+        return {row["writer"]: row["last"] for row in last.collect()}
+
+    def _start_period(self, upto: int | None, snapshot: str | None) -> Row:
+        deltas = f"{self.path}/deltas/{self.writer}/{'start' if upto is None else f'after-{upto}'}"
+        row = self.spark.createDataFrame([(self.writer, upto, snapshot, deltas)], _PERIOD)
+        row.coalesce(1).write.mode("append").parquet(f"{self.path}/_periods")
+        return Row(upto=upto, snapshot=snapshot, deltas=deltas)
+
     def write_batch(self, counts: DataFrame, batch_id: int) -> None:
         """Store one batch's counts, replacing whatever that batch wrote before.
 
@@ -144,21 +163,25 @@ class CounterStore:
     def write_batches(self, counts: DataFrame) -> None:
         """Store several batches at once; ``counts`` carries ``batch_id``.
 
-        Each (day, batch) present replaces whatever it held before.  One task
-        writes each day, so a batch adds one small file per day it touches.
+        Each (day, batch) present replaces whatever it held before.  Batches that
+        a snapshot already holds are replays and change nothing.  Rows are dealt
+        out by day: small days share a task, a large one is split over several.
         """
+        period = self._periods().get(self.writer) or self._start_period(None, None)
+        counts = counts.select(*self.keys, "click_count", F.col("batch_id").cast("bigint"))
+        if period["upto"] is not None:
+            counts = counts.where(F.col("batch_id") > period["upto"])
         (
-            counts.select(*self.keys, "click_count", F.col("batch_id").cast("bigint"))
-            .repartition(self.write_tasks, "day")
+            counts.hint("rebalance", "day")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("day", "batch_id")
-            .parquet(self.deltas_path)
+            .parquet(period["deltas"])
         )
 
     def seed(self, stored: DataFrame) -> None:
-        """Load the starting counters as the batch before the first."""
-        self.write_batch(stored, SEED_BATCH)
+        """Load the starting counters, once however often this is called."""
+        self.written_by("seed").write_batch(stored, SEED_BATCH)
 
     def seed_and_write_batch(self, stored: DataFrame, counts: DataFrame, batch_id: int) -> None:
         """Load the starting counters and one batch in a single write."""
@@ -169,64 +192,52 @@ class CounterStore:
             .unionByName(counts.select(*cols).withColumn("batch_id", F.lit(batch_id)))
         )
 
-    def deltas(self) -> DataFrame:
-        return self.spark.read.schema(self._schema()).parquet(self.deltas_path)
-
-    def _snapshot_ledger(self) -> DataFrame | None:
+    def _deltas(self, period: Row) -> DataFrame:
         try:
-            return self.spark.read.schema("upto BIGINT, path STRING").parquet(f"{self.path}/_snapshots")
-        except AnalysisException:
-            return None
-
-    def latest_snapshot(self) -> tuple[int, str] | None:
-        """``(upto, path)`` of the newest committed snapshot, or None."""
-        ledger = self._snapshot_ledger()
-        if ledger is None:
-            return None
-        row = ledger.agg(F.max(F.struct("upto", "path")).alias("s")).collect()[0]["s"]
-        return None if row is None else (row["upto"], row["path"])
-
-    def compact(self, upto: int) -> str:
-        """Roll every batch up to ``upto`` into one snapshot partitioned by day.
-
-        The snapshot is written completely before a row for it is appended to
-        the snapshot ledger; readers then take that snapshot plus the deltas
-        of later batches, pruning the older batch folders by partition.  A
-        compaction that dies before its ledger row is simply run again.  Old
-        delta folders are left for the store's retention policy to remove.
+            return self.spark.read.schema(self._schema()).parquet(period["deltas"])
+        except AnalysisException:  # nothing written since the snapshot
+            return self.spark.createDataFrame([], self._schema())
+
+    def compact(self, upto: int) -> str | None:
+        """Roll this writer's batches into one snapshot partitioned by day.
+
+        Does nothing if a snapshot already holds batch ``upto``; otherwise the new
+        one holds every batch written so far.  It gets a folder of its own and is
+        complete before the ledger names it, so a compaction that dies half way, or
+        runs again, never touches a snapshot in use.  Later batches go to a new
+        folder: readers list only what was written since.  The store's retention
+        policy may remove folders that the ledger's last rows don't name.
         """
-        latest = self.latest_snapshot()
-        parts = self._parts(None, latest, upto)
-        path = f"{self.path}/snapshots/upto={upto}"
-        totals = sum_by(parts, self.keys).select(*self.keys, "click_count")
-        totals.repartition(self.write_tasks, "day").write.mode("overwrite").partitionBy("day").parquet(path)
-        self.spark.createDataFrame([(upto, path)], "upto BIGINT, path STRING").coalesce(1).write.mode("append").parquet(f"{self.path}/_snapshots")
+        period = self._periods().get(self.writer)
+        if period is None or (period["upto"] is not None and period["upto"] >= upto):
+            return period and period["snapshot"]
+        last = self._deltas(period).agg(F.max("batch_id")).first()[0]
+        path = f"{self.path}/snapshots/{uuid.uuid4().hex}"
+        totals = sum_by(self._parts(period), self.keys).select(*self.keys, "click_count")
+        totals.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+        self._start_period(upto if last is None else max(upto, last), path)
         return path
 
-    def _parts(self, day: str | None, snapshot: tuple[int, str] | None, upto: int | None = None) -> DataFrame:
-        cols = [*self.keys, "click_count"]
-        deltas = self.deltas()
-        if snapshot is not None:
-            deltas = deltas.where(F.col("batch_id") > snapshot[0])
-        if upto is not None:
-            deltas = deltas.where(F.col("batch_id") <= upto)
-        parts = deltas.select(*cols)
-        if snapshot is not None:
-            parts = parts.unionByName(read_totals(self.spark, snapshot[1], self.keys))
-        if day is not None:
-            parts = parts.where(F.col("day") == F.lit(day).cast("date"))
-        return parts
+    def _parts(self, period: Row, day: str | None = None) -> DataFrame:
+        parts = self._deltas(period).select(*self.keys, "click_count")
+        if period["snapshot"] is not None:
+            parts = parts.unionByName(read_totals(self.spark, period["snapshot"], self.keys))
+        return parts if day is None else parts.where(F.col("day") == F.lit(day).cast("date"))
 
     def totals(self, day: str | None = None) -> DataFrame:
-        """Current totals per key: the latest snapshot plus later deltas.
+        """Current totals per key over all writers: their latest snapshots plus
+        later deltas.
 
         With ``day`` only that day's folders are read.
         """
-        return sum_by(self._parts(day, self.latest_snapshot()), self.keys).select(*self.keys, "click_count")
+        parts = self.spark.createDataFrame([], self._schema()).select(*self.keys, "click_count")
+        for period in self._periods().values():
+            parts = parts.unionByName(self._parts(period, day))
+        return sum_by(parts, self.keys).select(*self.keys, "click_count")
 
     def write_totals(self, path: str) -> str:
         """Write the totals to ``path`` as a table partitioned by day."""
-        (self.totals().repartition(self.write_tasks, "day").write.mode("errorifexists").partitionBy("day").parquet(path))
+        self.totals().hint("rebalance", "day").write.mode("errorifexists").partitionBy("day").parquet(path)
         return path
 
 

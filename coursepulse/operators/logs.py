@@ -27,34 +27,17 @@ from coursepulse.schemas import MESSAGE_KEY
 
 CLICK_COLUMNS = ["ip", "event_time", "course_id", "status_code", "referrer"]
 
-# How long (in processing time) a stream remembers a message's coordinates
-# to recognise a redelivered copy of it.
-DEFAULT_REDELIVERY_HORIZON = "1 hour"
 
-
-def distinct_messages(df: DataFrame, horizon: str = DEFAULT_REDELIVERY_HORIZON) -> DataFrame:
-    """One row per message coordinate.
+def distinct_messages(df: DataFrame) -> DataFrame:
+    """One row per message coordinate of a stored log.
 
     Redelivered copies of a message are exact copies, so every column of
-    ``df`` (all derived from the message) is equal across them.  In batch the
-    copies are therefore removed with ``distinct``, which Spark runs as a
-    hash aggregation with a map-side combine (``dropDuplicates`` on the
-    coordinates would keep ``first()`` of string columns and fall back to a
-    sort-based aggregation).
-
-    In a stream the coordinates are de-duplicated with state that expires
-    ``horizon`` of *processing* time after a message was first seen.  The
-    watermark runs on the micro-batch time, which never goes backwards, so
-    no genuine message is ever dropped as late, however far its arrival time
-    trails other partitions; a copy is recognised if it comes within the
-    horizon of its original, and state stays bounded by the messages of one
-    horizon.  (A Kafka source never yields one offset twice across committed
-    batches; copies come from at-least-once exports of the message log.)
+    ``df`` (all derived from the message) is equal across them.  The copies are
+    removed with ``distinct``, which Spark runs as a hash aggregation with a
+    map-side combine (``dropDuplicates`` on the coordinates would keep
+    ``first()`` of string columns and fall back to a sort-based aggregation).
+    Streams use ``streaming.seen.first_deliveries`` instead.
     """
-    if df.isStreaming:
-        columns = df.columns
-        marked = df.withColumn("_seen", F.current_timestamp()).withWatermark("_seen", horizon)
-        return marked.dropDuplicatesWithinWatermark(MESSAGE_KEY).select(*columns)
     return df.distinct()
 
 
@@ -102,7 +85,7 @@ def parse_access_log(messages: DataFrame) -> DataFrame:
 
 def clean_access_log(messages: DataFrame) -> DataFrame:
     """Every distinct message as a typed click or with its reject reason."""
-    return distinct_messages(parse_access_log(messages)).select(*MESSAGE_KEY, *CLICK_COLUMNS, "reject_reason")
+    return distinct_messages(parse_access_log(messages).select(*MESSAGE_KEY, *CLICK_COLUMNS, "reject_reason"))
 
 
 def is_course_click() -> F.Column:

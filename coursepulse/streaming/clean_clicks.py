@@ -13,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from coursepulse.operators.logs import CLICK_COLUMNS, distinct_messages, is_course_click, parse_access_log
+from coursepulse.operators.logs import CLICK_COLUMNS, is_course_click, parse_access_log
 from coursepulse.schemas import CLICKS, MESSAGE_KEY
 from coursepulse.streaming.common import preview, with_trigger, write_batch_folder
+from coursepulse.streaming.seen import first_deliveries
 
 
 def clicks_of(batch: DataFrame) -> DataFrame:
@@ -37,7 +38,7 @@ def clean_batch(out: str, show_rows: int | None = 10) -> Callable[[DataFrame, in
 
 
 def start_clean_clicks(messages: DataFrame, out: str, checkpoint: str, trigger_seconds: float | None = 5, show_rows: int | None = 10) -> StreamingQuery:
-    writer = distinct_messages(messages).writeStream.foreachBatch(clean_batch(out, show_rows)).option("checkpointLocation", checkpoint)
+    writer = first_deliveries(messages).writeStream.foreachBatch(clean_batch(out, show_rows)).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger_seconds).start()
 
 
@@ -60,7 +61,7 @@ def preview_batch(out: str, rows: int = 10) -> Callable[[DataFrame, int], None]:
 
 
 def start_preview(messages: DataFrame, out: str, checkpoint: str, trigger_seconds: float | None = 5, rows: int = 10) -> StreamingQuery:
-    writer = distinct_messages(messages).writeStream.foreachBatch(preview_batch(out, rows)).option("checkpointLocation", checkpoint)
+    writer = first_deliveries(messages).writeStream.foreachBatch(preview_batch(out, rows)).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger_seconds).start()
 
 

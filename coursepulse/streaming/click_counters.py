@@ -4,8 +4,8 @@ Each micro-batch is cleaned and filtered once, kept in memory for its two
 uses, counted per (day, course) and per (day, host, course), and added to
 the two counter stores under the batch id.  Late clicks are added to their
 own event day however late they are, so the job needs no event-time
-watermark; the only streaming state is the short redelivery window of the
-message de-duplication.  A restart replays the unfinished batch, whose
+watermark; the only streaming state is one bit per message offset, which
+tells redelivered copies however late they come.  A restart replays the unfinished batch, whose
 writes replace those of the failed attempt, including when the failure fell
 between the two counter writes.
 
@@ -22,10 +22,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coursepulse.operators.counters import COURSE_KEYS, REFERRER_KEYS, CounterStore
 from coursepulse.operators.counts import daily_course_clicks, daily_referrer_clicks
-from coursepulse.operators.logs import distinct_messages, is_course_click, parse_access_log, with_host
+from coursepulse.operators.logs import is_course_click, parse_access_log, with_host
 from coursepulse.schemas import MESSAGE_KEY
 from coursepulse.session import both
-from coursepulse.streaming.common import with_trigger
+from coursepulse.streaming.common import stream_id, with_trigger
+from coursepulse.streaming.seen import first_deliveries
 
 
 def counter_stores(spark: SparkSession, root: str) -> tuple[CounterStore, CounterStore]:
@@ -33,15 +34,23 @@ def counter_stores(spark: SparkSession, root: str) -> tuple[CounterStore, Counte
     return CounterStore(spark, f"{root}/course", COURSE_KEYS), CounterStore(spark, f"{root}/referrer", REFERRER_KEYS)
 
 
-def count_batch(course: CounterStore, referrer: CounterStore, compact_every: int | None = None) -> Callable[[DataFrame, int], None]:
+def count_batch(
+    course: CounterStore, referrer: CounterStore, compact_every: int | None = None, checkpoint: str | None = None
+) -> Callable[[DataFrame, int], None]:
     """The ``foreachBatch`` function adding one batch to both stores.
 
     With ``compact_every`` the stores roll their deltas into a snapshot after
     every that many batches, so readers never list more than that many
-    batches of small files.
+    batches of small files.  Batches are numbered per ``checkpoint``: with one,
+    they are stored under its stream's id.
     """
+    stores = [course, referrer]
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        if checkpoint and stores[0] is course:
+            writer = stream_id(course.spark, checkpoint)
+            stores[:] = [store.written_by(writer) for store in stores]
+        by_course, by_referrer = stores
         clicks = parse_access_log(batch).where(is_course_click()).select(*MESSAGE_KEY, "event_time", "course_id", "referrer")
         clicks.persist()
         try:
@@ -51,14 +60,14 @@ def count_batch(course: CounterStore, referrer: CounterStore, compact_every: int
             if clicks.count():
                 # The two stores are independent: their jobs run side by side.
                 both(
-                    lambda: course.write_batch(daily_course_clicks(clicks), batch_id),
-                    lambda: referrer.write_batch(daily_referrer_clicks(with_host(clicks)), batch_id),
+                    lambda: by_course.write_batch(daily_course_clicks(clicks), batch_id),
+                    lambda: by_referrer.write_batch(daily_referrer_clicks(with_host(clicks)), batch_id),
                 )
         finally:
             clicks.unpersist()
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            course.compact(batch_id)
-            referrer.compact(batch_id)
+            by_course.compact(batch_id)
+            by_referrer.compact(batch_id)
 
     return process
 
@@ -84,9 +93,9 @@ def start_click_counters(
         lambda: referrer_seed is not None and referrer.seed(referrer_seed),
     )
     writer = (
-        distinct_messages(messages)
+        first_deliveries(messages)
         .writeStream.queryName(f"click_counters_{abs(hash(store_root)) % 10**8}")
-        .foreachBatch(count_batch(course, referrer, compact_every))
+        .foreachBatch(count_batch(course, referrer, compact_every, checkpoint))
         .option("checkpointLocation", checkpoint)
     )
     return with_trigger(writer, trigger_seconds).start()

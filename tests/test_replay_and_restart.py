@@ -20,6 +20,7 @@ from coursepulse.sources.kafka import kafka_messages, read_message_files
 from coursepulse.sources.tables import read_table
 from coursepulse.streaming import click_counters
 from coursepulse.streaming.common import run_to_end
+from coursepulse.streaming.seen import first_deliveries
 
 
 def _rows(df):
@@ -73,8 +74,7 @@ def test_stream_equals_batch_across_files_and_redelivery(spark, odd_dir, scratch
     )
     run_to_end(query)
     course, referrer = click_counters.counter_stores(spark, f"{scratch}/stores")
-    assert course.deltas().select("batch_id").distinct().count() == 4  # seed + three files
-    assert course.latest_snapshot()[0] >= 2  # compacted after the last file at least
+    assert any((period["upto"] or 0) >= 2 for period in course._periods().values())  # compacted after the last file
     assert _rows(course.totals()) == _expected_course_totals(spark, odd_dir)
     assert _rows(referrer.totals()) == _expected_referrer_totals(spark, odd_dir)
 
@@ -267,7 +267,7 @@ def test_message_stream_keeps_one_row_per_message_across_a_restart(spark, odd_di
     os.makedirs(inbox)
 
     def run():
-        stream = logs.distinct_messages(read_message_files(spark, inbox, max_files_per_trigger=1)).select("topic", "kafka_partition", "kafka_offset", "value")
+        stream = first_deliveries(read_message_files(spark, inbox, max_files_per_trigger=1)).select("topic", "kafka_partition", "kafka_offset", "value")
         writer = stream.writeStream.format("parquet").option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ckpt")
         run_to_end(writer.trigger(availableNow=True).start())
 
@@ -279,3 +279,38 @@ def test_message_stream_keeps_one_row_per_message_across_a_restart(spark, odd_di
     got = spark.read.parquet(f"{scratch}/out")
     expected = read_table(spark, odd_dir, "access_log").select("topic", "kafka_partition", "kafka_offset", "value").distinct()
     assert Counter(map(tuple, got.collect())) == Counter(map(tuple, expected.collect()))
+
+
+def _counts(spark, *rows):
+    return spark.createDataFrame(rows, "day STRING, course_id INT, click_count BIGINT").withColumn("day", F.col("day").cast("date"))
+
+
+def test_replayed_compaction_and_new_writer_keep_totals(spark, scratch):
+    store = CounterStore(spark, f"{scratch}/store", COURSE_KEYS, writer="first-stream")
+    day = "2024-05-01"
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        store.write_batch(_counts(spark, (day, 1, 20)), 0)
+        store.compact(0)
+        store.write_batch(_counts(spark, (day, 1, 20)), 0)  # the batch is replayed after its snapshot
+        store.compact(0)
+        # A stream with a new checkpoint numbers its batches from 0 again.
+        other = store.written_by("second-stream")
+        other.write_batch(_counts(spark, (day, 1, 17), (day, 2, 1)), 0)
+        assert [tuple(r)[1:] for r in store.totals().orderBy("course_id").collect()] == [(1, 37), (2, 1)]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, scratch):
+    store = CounterStore(spark, f"{scratch}/store", COURSE_KEYS)
+    counts_ = spark.range(400_000).select(F.lit("2024-05-01").cast("date").alias("day"), F.col("id").cast("int").alias("course_id"), F.lit(1).cast("bigint").alias("click_count"))
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", None)
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "256k")
+    try:
+        store.write_batch(counts_, 0)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes") if size is None else spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    folder = f"{store.path}/deltas/main/start/day=2024-05-01/batch_id=0"
+    assert sum(name.endswith(".parquet") for name in os.listdir(folder)) > 1

@@ -10,7 +10,8 @@ upsert that lists every column and comes before all changes; then, per key,
 All of these are ``max`` aggregates over positions ``(phase, change_ts,
 change_id)``, so Spark combines them map-side: a key changed millions of
 times costs no more shuffle than one changed once, and redelivered copies of
-a change (identical rows) need no de-duplication.
+a change (identical rows) need no de-duplication.  The maxima can be kept and
+merged with those of later changes, whatever order the changes arrive in.
 """
 
 from __future__ import annotations
@@ -29,20 +30,12 @@ def _position(phase: int, ts: F.Column, change_id: F.Column) -> F.Column:
     )
 
 
-def replay_changes(
-    table: DataFrame,
-    changes: DataFrame,
-    key: str = "id",
-    columns: Sequence[str] = ("name", "passwd"),
-    with_deletes: bool = True,
-) -> DataFrame:
-    """The keyed table after its change log.
+def last_changes(table: DataFrame, changes: DataFrame, key: str = "id", columns: Sequence[str] = ("name", "passwd"), with_deletes: bool = True) -> DataFrame:
+    """Per key, the positions of its last upsert and delete and the last value set
+    in each column.
 
     ``changes`` has ``change_id, change_ts, op ('upsert'|'delete'), key,
-    columns..., set_cols ARRAY<STRING>``.  An upsert overwrites exactly its
-    ``set_cols`` (an explicit null included); a delete removes the row and a
-    later upsert may insert it again.  With ``with_deletes=False`` deletes
-    are ignored.  Keys compare as exact strings.
+    columns..., set_cols ARRAY<STRING>``.
     """
     columns = list(columns)
     base = table.select(
@@ -62,11 +55,20 @@ def replay_changes(
     )
     events = base.unionByName(log)
     upsert = F.col("op") == "upsert"
-    last = events.groupBy(key).agg(
+    return events.groupBy(key).agg(
         F.max(F.when(upsert, F.col("pos"))).alias("_last_upsert"),
         F.max(F.when(~upsert, F.col("pos"))).alias("_last_delete"),
         *[F.max(F.when(upsert & F.col(f"_set_{c}"), F.struct(F.col("pos").alias("pos"), F.col(c).alias("v")))).alias(f"_last_{c}") for c in columns],
     )
+
+
+def merged(earlier: DataFrame, later: DataFrame, key: str = "id") -> DataFrame:
+    """Two results of ``last_changes`` as one.  Changes in both count once."""
+    return earlier.unionByName(later).groupBy(key).agg(*[F.max(c).alias(c) for c in earlier.columns if c != key])
+
+
+def current_rows(last: DataFrame, key: str = "id", columns: Sequence[str] = ("name", "passwd")) -> DataFrame:
+    """The keyed table that the result of ``last_changes`` describes."""
     no_delete = F.col("_last_delete").isNull()
     alive = F.col("_last_upsert").isNotNull() & (no_delete | (F.col("_last_upsert") > F.col("_last_delete")))
 
@@ -77,6 +79,22 @@ def replay_changes(
     return last.where(alive).select(key, *[current(c) for c in columns])
 
 
+def replay_changes(
+    table: DataFrame,
+    changes: DataFrame,
+    key: str = "id",
+    columns: Sequence[str] = ("name", "passwd"),
+    with_deletes: bool = True,
+) -> DataFrame:
+    """The keyed table after its change log.
+
+    An upsert overwrites exactly its ``set_cols`` (an explicit null included); a
+    delete removes the row and a later upsert may insert it again.  With
+    ``with_deletes=False`` deletes are ignored.  Keys compare as exact strings.
+    """
+    return current_rows(last_changes(table, changes, key, columns, with_deletes), key, columns)
+
+
 def upsert_rows(table: DataFrame, changes: DataFrame, key: str = "id", columns: Sequence[str] = ("name", "passwd")) -> DataFrame:
     """The table after the upserts of the change log (deletes ignored)."""
     return replay_changes(table, changes, key, columns, with_deletes=False)

@@ -158,27 +158,24 @@ def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_account_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replay the account change log onto the account table, exactly once.
 
-    The catalog table ``accounts.user_accounts`` is created if absent.  The
-    new table is committed as a new version under ``root``; the version is
-    the highest change id applied, so a rerun (after a restart, say) finds
-    the log already applied and only changes with higher ids are replayed.
+    Next to the table, ``root`` keeps each account's last changes.  Every run merges
+    the changes it is given into them, so changes may arrive late, out of order,
+    again or in parts.  The catalog table ``accounts.user_accounts`` is created if
+    absent and always ends on the version that this run wrote.
     """
     root = root or new_run_dir(spark, "accounts")
-    versions = VersionedTable(spark, root)
+    versions, positions = VersionedTable(spark, root), VersionedTable(spark, f"{root}/positions")
     catalog.create_table(
         spark, "accounts", "user_accounts", "id STRING, name STRING, passwd STRING", versions.version_path(-1), _namespace_dir(spark, "accounts")
     )
-    latest = versions.latest()
-    if latest is None:
-        current, applied = _accounts(spark, data_dir).select("id", "name", "passwd"), None
-    else:
-        current, applied = spark.read.parquet(latest[1]), latest[0]
-    changes = _changes(spark, data_dir)
-    pending = changes if applied is None else changes.where(F.col("change_id") > applied)
-    high = pending.agg(F.max("change_id").alias("m")).collect()[0]["m"]
-    if high is None:
-        return current
-    new = keyed.replay_changes(current, pending, "id", ACCOUNT_COLUMNS, with_deletes=True)
-    path = versions.commit(new, int(high))
+    latest = positions.latest()
+    accounts = _accounts(spark, data_dir).select("id", "name", "passwd")
+    # The stored accounts are where the first run starts; later runs start from its result.
+    last = keyed.last_changes(accounts if latest is None else accounts.where("false"), _changes(spark, data_dir), "id", ACCOUNT_COLUMNS)
+    version = 0
+    if latest is not None:
+        version, last = latest[0] + 1, keyed.merged(spark.read.parquet(latest[1]), last)
+    last = spark.read.parquet(positions.commit(last, version))
+    path = versions.commit(keyed.current_rows(last, "id", ACCOUNT_COLUMNS), version)
     versions.point_catalog("accounts.user_accounts", path)
     return spark.read.parquet(path)

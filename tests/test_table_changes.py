@@ -6,6 +6,7 @@ import datetime as dt
 import random
 
 from coursepulse.operators import cells, keyed
+from coursepulse.plans import tables
 from coursepulse.schemas import ACCOUNTS, CELLS
 
 EDITS = "edit_id BIGINT, op STRING, row_key STRING, family STRING, qualifier STRING, value STRING, ts BIGINT"
@@ -158,3 +159,20 @@ def test_delete_rows(spark):
     log = spark.createDataFrame(changes, CHANGES)
     doomed = {c[3] for c in changes if c[2] == "delete"}
     assert _as_set(keyed.delete_rows(table, log)) == {b for b in base if b[0] not in doomed}
+
+
+def test_account_changes_in_parts_equal_one_replay(spark, data_root, scratch):
+    stored = spark.read.parquet(f"{data_root}/odd/account_changes.parquet")
+    # The second part holds late changes of low ids, some of the first part again, and everything newer.
+    late = "change_id % 7 = 3 OR change_id % 10 = 0 OR change_id > 300"
+    for name, part in (("first", stored.where("change_id % 7 <> 3 AND change_id <= 300")), ("second", stored.where(late)), ("all", stored)):
+        part.write.parquet(f"{scratch}/{name}/account_changes.parquet")
+        spark.read.parquet(f"{data_root}/odd/user_accounts.parquet").write.parquet(f"{scratch}/{name}/user_accounts.parquet")
+    expected = tables.apply_account_changes(spark, f"{scratch}/all", f"{scratch}/once")
+    tables.apply_account_changes(spark, f"{scratch}/first", f"{scratch}/parts")
+    got = tables.apply_account_changes(spark, f"{scratch}/second", f"{scratch}/parts")
+    assert sorted(map(str, got.collect())) == sorted(map(str, expected.collect()))
+    # The catalog follows the last run, also when it brought nothing new.
+    spark.sql(f"ALTER TABLE accounts.user_accounts SET LOCATION '{scratch}/once/version=0'")
+    again = tables.apply_account_changes(spark, f"{scratch}/second", f"{scratch}/parts")
+    assert sorted(map(str, spark.table("accounts.user_accounts").collect())) == sorted(map(str, again.collect()))

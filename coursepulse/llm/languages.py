@@ -98,7 +98,7 @@ def train(texts: DataFrame) -> tuple[list[str], np.ndarray]:
     langs = sorted(set(sums.column("lang").to_pylist()))
     counts = np.zeros((len(langs), SYMBOLS ** (ORDER + 1)), dtype=np.int64)
     counts[np.searchsorted(np.array(langs, dtype=str), np.array(sums.column("lang").to_pylist(), dtype=str)), sums.column("context").to_numpy()] = sums.column("n").to_numpy()
-    return langs, np.array([_costs(one) for one in counts]).reshape(len(langs), -1)
+    return langs, np.array([_costs(one) for one in counts]).reshape(len(langs), SYMBOLS ** (ORDER + 1))
 
 
 def _predict(model: Broadcast, keep: tuple[str, ...]):

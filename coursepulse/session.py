@@ -38,7 +38,7 @@ def build_session(master: str | None = None, app_name: str = "coursepulse", shuf
     return builder.getOrCreate()
 
 
-def _is_local(spark: SparkSession) -> bool:
+def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
@@ -54,7 +54,7 @@ def work_dir(spark: SparkSession) -> str:
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
-        if not _is_local(spark):
+        if not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder on a shared file system")
         configured = tempfile.mkdtemp(prefix="coursepulse-")
         spark.conf.set(CHECKPOINT_DIR_KEY, configured)

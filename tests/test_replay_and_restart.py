@@ -15,7 +15,7 @@ from coursepulse.operators import counters, counts, logs
 from coursepulse.operators.counters import COURSE_KEYS, CounterStore
 from coursepulse.plans import counters as counter_jobs
 from coursepulse.plans.words import derby_url
-from coursepulse.sinks.jdbc import JdbcBatchSink
+from coursepulse.sinks.jdbc import TEXT, JdbcBatchSink, merge_statement
 from coursepulse.sources.kafka import kafka_messages, read_message_files
 from coursepulse.sources.tables import read_table
 from coursepulse.streaming import click_counters
@@ -155,7 +155,7 @@ def test_kafka_records_decode(spark):
 
 def test_sql_sink_skips_replayed_batches(spark, scratch):
     url = derby_url(f"{scratch}/db")
-    sink = JdbcBatchSink(spark, url, "wordcount", {"word": "VARCHAR(32672)"}, {"word_count": "BIGINT"})
+    sink = JdbcBatchSink(spark, url, "wordcount", {"word": TEXT}, {"word_count": "BIGINT"})
     sink.create()
     sink.create()
     # Words made up for the test: quotes, a tab, case and accents must survive.
@@ -169,7 +169,7 @@ def test_sql_sink_skips_replayed_batches(spark, scratch):
 
 
 def test_sql_append_sink_appends_once(spark, scratch):
-    sink = JdbcBatchSink(spark, derby_url(f"{scratch}/db"), "wordbatches", {"word": "VARCHAR(32672)"}, {"word_count": "BIGINT"}, additive=False)
+    sink = JdbcBatchSink(spark, derby_url(f"{scratch}/db"), "wordbatches", {"word": TEXT}, {"word_count": "BIGINT"}, additive=False)
     sink.create()
     b0 = spark.createDataFrame([(0, "a", 2), (1, "a", 1)], "batch_id BIGINT, word STRING, word_count BIGINT")
     sink.add(b0, "q")
@@ -177,6 +177,57 @@ def test_sql_append_sink_appends_once(spark, scratch):
     assert sorted(tuple(r) for r in sink.read().collect()) == [("a", 1), ("a", 2)]
 
 
+def test_sql_sink_counts_words_of_any_length(spark, scratch):
+    sink = JdbcBatchSink(spark, derby_url(f"{scratch}/db"), "wordcount", {"word": TEXT}, {"word_count": "BIGINT"})
+    sink.create()
+    # Made up for the test: two long words that differ in their last letter.
+    rows = [(0, "x" * 40_000 + "a", 2), (0, "x" * 40_000 + "b", 3), (1, "x" * 40_000 + "a", 5)]
+    batches = spark.createDataFrame(rows, "batch_id BIGINT, word STRING, word_count BIGINT")
+    sink.add(batches.where("batch_id = 0"), "q")
+    sink.add(batches, "q")
+    assert sorted((r["word"][-1], len(r["word"]), r["word_count"]) for r in sink.read().collect()) == [("a", 40_001, 7), ("b", 40_001, 3)]
+
+
+def test_sql_sink_counts_rows_of_a_repeated_task_once(spark, scratch, monkeypatch):
+    write = JdbcBatchSink._write
+    monkeypatch.setattr(JdbcBatchSink, "_write", lambda self, rows, table: [write(self, rows, table) for _ in range(2)])
+    for additive in (True, False):
+        sink = JdbcBatchSink(spark, derby_url(f"{scratch}/db"), f"words_{additive}", {"word": TEXT}, {"word_count": "BIGINT"}, additive=additive)
+        sink.create()
+        sink.add(spark.createDataFrame([(0, "a", 2), (1, "a", 2)], "batch_id BIGINT, word STRING, word_count BIGINT"), f"q{additive}")
+        assert _rows(sink.read()) == ([("a", 4)] if additive else [("a", 2), ("a", 2)])
+
+
+def test_merge_statements_of_server_databases():
+    mysql = merge_statement("mysql", "totals", "new", ["k"], ["word"], ["n"])
+    assert mysql == "INSERT INTO `TOTALS` (`K`, `WORD`, `N`) SELECT `K`, `WORD`, `N` FROM `NEW` ON DUPLICATE KEY UPDATE `TOTALS`.`N` = `TOTALS`.`N` + VALUES(`N`)"
+    postgresql = merge_statement("postgresql", "totals", "new", ["k"], ["word"], ["n"])
+    assert postgresql == 'INSERT INTO "TOTALS" ("K", "WORD", "N") SELECT "K", "WORD", "N" FROM "NEW" ON CONFLICT ("K") DO UPDATE SET "N" = "TOTALS"."N" + EXCLUDED."N"'
+
+
+def test_a_new_word_stream_on_an_old_table_adds_all_its_batches(spark, scratch):
+    from coursepulse.sources.lines import read_line_files
+    from coursepulse.streaming import words
+
+    lines = spark.sql("SELECT CAST(1 AS BIGINT) AS line_no, TIMESTAMP_NTZ'2024-05-01 00:00:00' AS arrival_ts, 'a b a' AS value")
+    lines.write.parquet(f"{scratch}/in")
+    sink = words.word_totals_sink(spark, derby_url(f"{scratch}/db"))
+    for checkpoint in ("one", "one", "two"):
+        run_to_end(words.start_word_totals_sql(read_line_files(spark, f"{scratch}/in"), sink, f"{scratch}/{checkpoint}", None))
+    assert _rows(sink.read()) == [("a", 4), ("b", 2)]
+
+
+def test_printed_counts_show_every_interval(spark, capsys):
+    from coursepulse.operators.counts import interval_word_count
+    from coursepulse.streaming.words import count_printer
+
+    lines = spark.sql("SELECT TIMESTAMP_NTZ'2024-05-01 00:00:01' + make_dt_interval(0, 0, 0, 5 * (id % 2)) AS arrival_ts, concat('w', id) AS value FROM range(60)")
+    count_printer()(interval_word_count(lines, "arrival_ts").orderBy("batch_start", "word").toLocalIterator())
+    printed = capsys.readouterr().out.splitlines()
+    assert [x for x in printed if x.startswith("-")] == ["-------- 2024-05-01 00:00:00 --------", "-------- 2024-05-01 00:00:05 --------"]
+    assert len(printed) == 62 and printed[1] == "(w0,1)"
+
+
 def test_compaction_keeps_totals(spark, odd_dir, scratch):
     clicks = logs.course_clicks(read_table(spark, odd_dir, "access_log"), keep_arrival=True)
     store = CounterStore(spark, f"{scratch}/store", COURSE_KEYS)
@@ -221,10 +272,10 @@ def test_streamed_word_totals_equal_the_batch_count_after_a_restart(spark, odd_d
     os.makedirs(f"{scratch}/in")
     pq.write_table(table.slice(0, n // 2), f"{scratch}/in/part-0.parquet")
     sink = words.word_totals_sink(spark, derby_url(f"{scratch}/db"))
-    first = words.start_word_totals_sql(read_line_files(spark, f"{scratch}/in", 1), sink, f"{scratch}/ckpt", "lines", None)
+    first = words.start_word_totals_sql(read_line_files(spark, f"{scratch}/in", 1), sink, f"{scratch}/ckpt", None)
     run_to_end(first)
     pq.write_table(table.slice(n // 2), f"{scratch}/in/part-1.parquet")
-    second = words.start_word_totals_sql(read_line_files(spark, f"{scratch}/in", 1), sink, f"{scratch}/ckpt", "lines", None)
+    second = words.start_word_totals_sql(read_line_files(spark, f"{scratch}/in", 1), sink, f"{scratch}/ckpt", None)
     run_to_end(second)
     assert _rows(sink.read()) == _rows(word_jobs.word_count(spark, odd_dir))
 

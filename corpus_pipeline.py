@@ -26,11 +26,25 @@ def _numbered(docs: DataFrame, *named: str) -> DataFrame:
     return docs.toDF(*(name if name in named else f"_{k}" for k, name in enumerate(docs.columns)))
 
 
-def _without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without those whose doc_id is in ``dropped``.  Rows without an id
-    stay.  The ids are written first, so that the planner knows their size."""
-    ids = stored(dropped.where("doc_id is not null").select("doc_id").distinct(), "dropped-ids")
-    return docs.join(ids, "doc_id", "left_anti").select(*docs.columns)
+def _identified(docs: DataFrame) -> DataFrame:
+    """``docs(doc_id, ...)`` with ``row_id``, which no two rows share: the doc_id, or a
+    new number below all of them where that is null or repeated."""
+    ids = docs.select(F.col("doc_id").cast("long").alias("of"))
+    shared = stored(ids.groupBy("of").count().where("of is null or count > 1").select("of"), "shared-ids")
+    lowest = docs.agg(F.min(F.col("doc_id").cast("long"))).first()[0] or 0
+    same = F.col("doc_id").cast("long").eqNullSafe(F.col("of"))
+    # Written once, as the numbers given to these rows depend on the order of reading.
+    renumbered = stored(docs.join(shared, same, "left_semi").withColumn("row_id", F.lit(min(lowest, 0) - 1) - F.monotonically_increasing_id()), "renumbered")
+    return docs.join(shared, same, "left_anti").withColumn("row_id", F.col("doc_id").cast("long")).union(renumbered)
+
+
+def _one_of_each(docs: DataFrame, copies: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``copies`` keeps, which decides by unique ids.  The ids
+    of the others are written first, so that the planner knows their size."""
+    rows = _identified(_numbered(docs, "doc_id", "text"))
+    decided = copies(rows.select(F.col("row_id").alias("doc_id"), "text"))
+    dropped = stored(decided.where("not kept").select(F.col("doc_id").alias("row_id")), "dropped-ids")
+    return rows.join(dropped, "row_id", "left_anti").select(*_numbered(docs, "doc_id", "text").columns).toDF(*docs.columns)
 
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -42,13 +56,13 @@ def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of equal texts."""
-    return _without(docs, exact_copies(docs).where("not kept"))
+    """Keeps one row of each group of equal texts, repeated rows included."""
+    return _one_of_each(docs, exact_copies)
 
 
 def distinct_contents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps one document of each group of near-copies."""
-    return _without(docs, near_copies(docs).where("not kept"))
+    """Keeps one row of each group of near-copies, repeated rows included."""
+    return _one_of_each(docs, near_copies)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -131,7 +131,7 @@ def run_hashes(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     end, start = ends[row], (ends - words.counts)[row]
     at = np.arange(len(row))
     total = np.zeros(len(row), dtype=np.uint64)
-    for k, factor in enumerate(constants(size, 23) | np.uint64(1)):
+    for k, factor in enumerate((constants(size, 23) | np.uint64(1))[: len(row)]):
         total[: len(row) - k] += np.where(at[k:] < end[: len(row) - k], words.hashes[k:], np.uint64(0)) * factor
     whole = (at + size <= end) | ((at == start) & (end - start < size))
     return mixed(total[whole]), row[whole]

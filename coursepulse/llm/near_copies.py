@@ -11,8 +11,9 @@ regions find the links:
    depth adapts by itself.  This links nearly all of a group at linear cost.
 2. In regions that still hold several components, every set outside the
    region's largest component is compared with all sets of other components, in
-   blocks.  This takes fewer trees, as it only has to find what the first pass
-   left: a set whose few links all lie inside dense groups.
+   blocks.  This finds what the first pass left: a set whose few links all lie
+   inside dense groups, such as copies that are similar only to their original.
+   The first trees join most of these, so the others have few left to compare.
 
 A link counts only when the full shingle sets confirm it, in either pass.  At a similarity of
 0.8, two sets meet in a region of at least one tree with probability
@@ -39,8 +40,8 @@ SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 80
 #: A shingle is kept as the top 52 bits of its hash; the low 12 hold its row while a slice is sorted.
 _ROW_BITS = np.uint64(12)
-#: The second pass looks at the regions of so many trees.
-LATE_TREES = 12
+#: The second pass takes all trees, in these ranges: components joined in one are not compared again in the next.
+_TREE_RANGES = ((0, 6), (6, TREES))
 _BLOCK = 256
 
 _SIGNATURES = "doc_id long, n_shingles long, set_id long, signature binary"
@@ -195,6 +196,22 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return with_sets.select("a", "b", "of_a", "of_b").mapInArrow(_similar(percent), "a long, b long")
 
 
+def _late_links(regions: DataFrame, parts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links between sets of one region that are in different components."""
+    members = regions.join(parts, regions.set_id == parts.node, "left").select("tree", "region", "set_id", F.coalesce("component", "set_id").alias("part"))
+    sizes = members.groupBy("tree", "region", "part").agg(F.count("*").alias("n"))
+    split = sizes.groupBy("tree", "region").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
+    blocks = lambda n: F.ceil(F.col(n) / _BLOCK).cast("int")
+    open_ = stored(members.join(split, ["tree", "region"]).withColumn("hash", F.xxhash64("set_id")), "open-regions").join(sets, "set_id")
+    each = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
+    own = lambda n: F.pmod("hash", blocks(n).cast("long")).cast("int")
+    key = ["tree", "region", "ask_block", "member_block"]
+    asks = open_.where("part <> main").select("tree", "region", own("others").alias("ask_block"), each("n").alias("member_block"), "set_id", "part", "shingles")
+    others = open_.select("tree", "region", each("others").alias("ask_block"), own("n").alias("member_block"), "set_id", "part", "shingles")
+    others = others.toDF(*others.columns)  # new columns, apart from those of asks
+    return asks.groupBy(*key).cogroup(others.groupBy(*key)).applyInArrow(_cross_links(percent), "a long, b long")
+
+
 def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = THRESHOLD_PERCENT) -> DataFrame:
     """Groups of near-copies among ``docs(doc_id, text)``; other columns are ignored.
 
@@ -225,19 +242,9 @@ def near_copies(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: in
     links = stored(_confirmed(regions.where("next_id is not null").select(F.col("set_id").alias("a"), F.col("next_id").alias("b")), sets, percent), "links")
     parts = stored(components(links), "parts")
 
-    members = regions.where(F.col("tree") < LATE_TREES).join(parts, regions.set_id == parts.node, "left").select("tree", "region", "set_id", F.coalesce("component", "set_id").alias("part"))
-    sizes = members.groupBy("tree", "region", "part").agg(F.count("*").alias("n"))
-    split = sizes.groupBy("tree", "region").agg(F.max_by("part", F.struct("n", "part")).alias("main"), F.sum("n").alias("n"), (F.sum("n") - F.max("n")).alias("others")).where("others > 0")
-    blocks = lambda n: F.ceil(F.col(n) / _BLOCK).cast("int")
-    open_ = stored(members.join(split, ["tree", "region"]).withColumn("hash", F.xxhash64("set_id")), "open-regions").join(sets, "set_id")
-    each = lambda n: F.explode(F.sequence(F.lit(0), blocks(n) - 1))
-    own = lambda n: F.pmod("hash", blocks(n).cast("long")).cast("int")
-    key = ["tree", "region", "ask_block", "member_block"]
-    asks = open_.where("part <> main").select("tree", "region", own("others").alias("ask_block"), each("n").alias("member_block"), "set_id", "part", "shingles")
-    others = open_.select("tree", "region", each("others").alias("ask_block"), own("n").alias("member_block"), "set_id", "part", "shingles")
-    others = others.toDF(*others.columns)  # new columns, apart from those of asks
-    late = asks.groupBy(*key).cogroup(others.groupBy(*key)).applyInArrow(_cross_links(percent), "a long, b long")
-    parts = components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late))
+    for first, end in _TREE_RANGES:
+        late = _late_links(regions.where(F.col("tree").between(first, end - 1)), parts, sets, percent)
+        parts = stored(components(parts.select(F.col("node").alias("a"), F.col("component").alias("b")).union(late)), "parts")
 
     named = parts.join(nodes.select(F.col("set_id").alias("node"), "doc_id"), "node")
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("smallest"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from coursepulse.llm.contamination import benchmark_hits, contaminated
 from coursepulse.llm.exact_copies import exact_copies
-from coursepulse.llm.languages import UNKNOWN, identify, train
+from coursepulse.llm.languages import UNKNOWN, has_letters, identify, train
 from coursepulse.llm.mixing import mixed_documents
 from coursepulse.llm.near_copies import near_copies
 from coursepulse.llm.storage import stored
@@ -49,9 +49,13 @@ def _one_of_each(docs: DataFrame, copies: Callable[[DataFrame], DataFrame]) -> D
 
 def known_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents in which no language can be told: null texts and texts
-    without letters."""
+    without letters.  If no document has a language to learn from, the others all
+    stay."""
     plain = _numbered(docs, "text")
-    found = identify(plain, train(docs), tuple(plain.columns))
+    model = train(docs)
+    if not model[0]:
+        return plain.where(has_letters()).toDF(*docs.columns)
+    found = identify(plain, model, tuple(plain.columns))
     return found.where(F.col("lang_pred") != UNKNOWN).select(*plain.columns).toDF(*docs.columns)
 
 

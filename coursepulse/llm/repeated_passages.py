@@ -1,11 +1,10 @@
 """Passages that repeat within or across documents.
 
-Texts are cut into units: sentences, joined so that each has at least
-``MIN_WORDS`` words where its line allows it.  A unit ends where a long enough
-sentence or a line ends, so the same passage falls into the same units whatever
-surrounds it.  Whole lines would miss passages that lie inside longer lines.
-Units are compared by digests of their words, with A-Z taken as a-z and white
-space ignored.  The earliest occurrence by doc_id and position stays.
+A word is repeated if some run of ``MIN_WORDS`` consecutive words around it occurs
+earlier.  All runs are compared, one from every word on, so a passage is found in
+full wherever it stands, whatever its lines, sentences or punctuation.  Runs are
+compared by digests of their words, with A-Z taken as a-z and white space ignored.
+The earliest occurrence by doc_id and position stays.
 """
 
 from __future__ import annotations
@@ -14,67 +13,71 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coursepulse.llm.blocks import SPACED_WORDS, powers, byte_set, mixed, text_slices, words_of
+from coursepulse.llm.blocks import SPACED_WORDS, mixed, run_hashes, text_slices, words_of
 from coursepulse.llm.storage import stored
 
 MIN_WORDS = 8
-_STOPS = byte_set((0x21, 0x21), (0x2E, 0x2E), (0x3F, 0x3F))
 
-_UNITS = "doc_id long, start int, end int, digest long, check int"
+_RUNS = "doc_id long, word int, start int, end int, digest long, check int"
 
 
-def _units(min_words: int):
-    def units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _runs(size: int):
+    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column("text")):
                 words = words_of(texts, SPACED_WORDS)
-                n = len(words.starts)
-                if not n:
+                if not (words.counts >= size).any():
                     continue
-                row = np.repeat(np.arange(len(words.counts)), words.counts)
+                digest, row = run_hashes(words, size)
+                check, _ = run_hashes(words._replace(hashes=mixed(words.hashes + np.uint64(1))), size)
+                full = words.counts[row] >= size
+                digest, check, row = digest[full], check[full] >> np.uint64(32), row[full]
+                heads = np.cumsum(words.counts) - words.counts
+                of_word = np.repeat(np.arange(len(words.counts)), words.counts)
+                place = np.arange(len(of_word)) - heads[of_word]
+                first = np.flatnonzero(place + size <= words.counts[of_word])
                 inside = SPACED_WORDS[texts.data]
                 # The last byte of each word: before white space, or before the next text.
                 last = np.r_[words.starts[1:], len(inside)] - 1
                 spaces = np.r_[0, np.cumsum(~inside)]
                 last -= spaces[last + 1] - spaces[words.starts]
-                lines = np.r_[0, np.cumsum(texts.data == 0x0A)]
-                new_row = np.r_[row[1:] != row[:-1], True]
-                line_end = new_row | (lines[np.r_[words.starts[1:], len(inside)]] > lines[last])
-                stop = np.flatnonzero(_STOPS[texts.data[last]] | line_end)
-                length = np.diff(np.r_[-1, stop])
-                close = stop[(length >= min_words) | line_end[stop]]
-                first = np.r_[0, close[:-1] + 1]
-                keep = close - first + 1 >= min_words
-                up, down = powers(n)
-                digest = mixed(np.add.reduceat(words.hashes * up, first) * down[first])[keep]
-                check = (np.add.reduceat(mixed(words.hashes + np.uint64(1)) * up, first) * down[first])[keep] >> np.uint64(32)
-                first, close = first[keep], close[keep]
                 # Bytes that continue a character don't count in code points.
                 points = np.r_[0, np.cumsum((texts.data & 0xC0) != 0x80)]
-                base = points[texts.offsets[:-1]][row[first]]
-                ids = batch.column("doc_id").slice(texts.first, texts.last - texts.first).take(pa.array(row[first]))
-                columns = [(points[words.starts[first]] - base).astype(np.int32), (points[last[close] + 1] - base).astype(np.int32), digest.view(np.int64), check.astype(np.uint32).view(np.int32)]
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["doc_id", "start", "end", "digest", "check"])
+                base = points[texts.offsets[:-1]][row]
+                ids = batch.column("doc_id").slice(texts.first, texts.last - texts.first).take(pa.array(row))
+                columns = [place[first].astype(np.int32), (points[words.starts[first]] - base).astype(np.int32), (points[last[first + size - 1] + 1] - base).astype(np.int32), digest.view(np.int64), check.astype(np.uint32).view(np.int32)]
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["doc_id", "word", "start", "end", "digest", "check"])
 
-    return units
+    return runs
 
 
 def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
-    """Every unit of ``docs(doc_id, text)`` that occurs earlier.
+    """Every passage of ``docs(doc_id, text)`` of ``min_words`` words or more that
+    occurs earlier.
 
     Returns ``doc_id, start, end`` (code points of the original text, end exclusive)
-    and ``first_doc_id, first_start``, the occurrence that stays.  Units below
-    ``min_words`` are never reported.  Null and empty texts have no units.  Rows with
-    a null doc_id are left alone, and repeated rows count as one document.
+    and ``first_doc_id, first_start``, the occurrence that stays.  Spans don't overlap:
+    where the words go on in another earlier place, a new span starts.  A run that
+    overlaps its own first occurrence is no repeat.  Null and empty texts have no
+    passages.  Rows with a null doc_id are left alone, and repeated rows count as one
+    document.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    units = stored(texts.mapInArrow(_units(min_words), _UNITS), "text-units")
-    place = F.struct("doc_id", "start")
-    first = units.groupBy("digest", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last")
-    return units.join(first, ["digest", "check"]).where(place != F.col("first")).select("doc_id", "start", "end", F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start")).distinct()
+    runs = texts.mapInArrow(_runs(min_words), _RUNS)
+    place = F.struct("doc_id", "word", "start", "end")
+    first = stored(runs.groupBy("digest", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last"), "repeated-runs")
+    again = runs.join(first, ["digest", "check"]).where("doc_id > first.doc_id or (doc_id = first.doc_id and start >= first.end)")
+
+    in_order = Window.partitionBy("doc_id").orderBy("word", "start")
+    step = F.col("word") - F.lag("word").over(in_order)
+    goes_on = (step <= 1) & (F.col("first.doc_id") == F.lag("first.doc_id").over(in_order)) & (F.col("first.word") - F.lag("first.word").over(in_order) == step)
+    marked = again.select("doc_id", "word", "start", "end", "first", F.when(goes_on, 0).otherwise(1).alias("new"))
+    spans = marked.withColumn("span", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first"))
+    following = F.lead("start").over(Window.partitionBy("doc_id").orderBy("span"))
+    return spans.select("doc_id", "start", F.least("end", following).alias("end"), F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
 
 
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -52,8 +52,12 @@ SPACED_WORDS = ~byte_set((0x09, 0x0D), (0x20, 0x20))
 PLAIN_WORDS = byte_set((0x30, 0x39), (0x41, 0x5A), (0x61, 0x7A), (0x80, 0xFF))
 
 
+#: A value per byte, from which words are hashed.
+EXACT_CODES = constants(256, 11)
+
+
 def _byte_codes() -> np.ndarray:
-    codes = constants(256, 11)
+    codes = EXACT_CODES.copy()
     codes[0x41:0x5B] = codes[0x61:0x7B]  # A-Z count as a-z
     return codes
 
@@ -100,14 +104,16 @@ def text_slices(column: pa.Array, max_bytes: int = SLICE_BYTES, max_rows: int =
 
 class Words(NamedTuple):
     """All words of a slice in order: where they start (byte offsets), their
-    64-bit hashes with A-Z taken as a-z, and how many each row has."""
+    64-bit hashes, and how many each row has."""
 
     starts: np.ndarray
     hashes: np.ndarray
     counts: np.ndarray
 
 
-def words_of(texts: Slice, word_bytes: np.ndarray) -> Words:
+def words_of(texts: Slice, word_bytes: np.ndarray, codes: np.ndarray = _CODES) -> Words:
+    """Runs of ``word_bytes``, hashed with A-Z taken as a-z unless ``codes`` tells them
+    apart."""
     inside = word_bytes[texts.data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -118,7 +124,7 @@ def words_of(texts: Slice, word_bytes: np.ndarray) -> Words:
     if not len(starts):
         return Words(starts, np.zeros(0, dtype=np.uint64), counts)
     up, down = powers(len(inside))
-    sums = np.add.reduceat(np.where(inside, _CODES[texts.data], np.uint64(0)) * up, starts)
+    sums = np.add.reduceat(np.where(inside, codes[texts.data], np.uint64(0)) * up, starts)
     return Words(starts, mixed(sums * down[starts]), counts)
 
 

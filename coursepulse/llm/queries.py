@@ -6,9 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coursepulse.llm.chat_windows import chat_windows, read_back
+from coursepulse.llm.collocations import collocations
 from coursepulse.llm.contamination import benchmark_hits, contaminated
 from coursepulse.llm.exact_copies import exact_copies
+from coursepulse.llm.filter_audit import filter_audit
 from coursepulse.llm.languages import identify, train
+from coursepulse.llm.licences import licence_spans, listed
 from coursepulse.llm.mixing import mix_plan
 from coursepulse.llm.near_copies import near_copies
 from coursepulse.llm.quality_sampling import quality_sample
@@ -83,3 +86,23 @@ def chat_digests(conversations: DataFrame) -> DataFrame:
 def page_derivatives(captures: DataFrame) -> DataFrame:
     """Metadata and text records of captured pages."""
     return derivatives(captures, ("page_id",))
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each of five quality filters removes from every source, in every order."""
+    return filter_audit(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"))
+
+
+def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that every document names or states."""
+    found = licence_spans(read_table(spark, data_dir, "documents"))
+    named = F.transform("phrases", lambda x: x["label"])
+    stated = F.transform("spans", lambda x: x["label"])
+    words = F.transform("phrases", lambda x: x["word"].cast("long"))
+    score = F.when(F.size("phrases") > 0, 1.0).otherwise(F.coalesce(F.array_max(F.transform("spans", lambda x: x["covered"])), F.lit(0.0)))
+    return found.select("doc_id", "n_words", F.size("phrases").cast("long").alias("n_base"), F.array_min(words).alias("first_word"), F.array_max(words).alias("last_word"), listed(named).alias("base_labels"), listed(F.concat(named, stated)).alias("labels"), score.alias("score"), "spans")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, data_dir, "documents"))

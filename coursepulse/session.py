@@ -47,20 +47,16 @@ def work_dir(spark: SparkSession) -> str:
 
     It is the session's ``spark.checkpoint.dir``.  On a cluster that setting
     must name a shared file system.  Only a local-mode session without the
-    setting gets a fresh folder of its own, which is then recorded on the
-    session so that every later job of the session uses it.
+    setting gets a fresh folder of its own, which Spark then remembers as the
+    session's checkpoint folder, so every later job of the session uses it.
     """
+    context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
-    if not configured:
-        if not is_local(spark):
+    if not context.getCheckpointDir():
+        if not configured and not is_local(spark):
             raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder on a shared file system")
-        configured = tempfile.mkdtemp(prefix="coursepulse-")
-        spark.conf.set(CHECKPOINT_DIR_KEY, configured)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(configured)
-    return configured.rstrip("/")
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="coursepulse-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

@@ -62,5 +62,8 @@ def test_account_change_log_is_applied_once(spark, data_root, scratch):
     rows = sorted(map(tuple, first.collect()))
     again = tables.apply_account_changes(spark, data, root=f"{scratch}/accounts")
     assert sorted(map(tuple, again.collect())) == rows
-    assert spark.read.parquet(f"{scratch}/accounts/_ledger").count() == 1
+    versions = [r["path"] for r in spark.read.parquet(f"{scratch}/accounts/_ledger").orderBy("version").collect()]
+    assert len(versions) == 2
+    assert all(sorted(map(tuple, spark.read.parquet(path).collect())) == rows for path in versions)
+    assert versions[-1] in spark.sql("DESCRIBE EXTENDED accounts.user_accounts").where("col_name = 'Location'").first()["data_type"]
     assert sorted(map(tuple, spark.table("accounts.user_accounts").collect())) == rows

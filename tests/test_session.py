@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import subprocess
 import sys
 
@@ -20,7 +21,9 @@ print("folder", folder)
 
 @pytest.mark.parametrize("named", [True, False])
 def test_local_sessions_write_with_and_without_a_checkpoint_folder(data_root, scratch, named):
-    code = JOB.replace("spark = build", f"from pyspark.sql import SparkSession\nSparkSession.builder.config('spark.checkpoint.dir', '{scratch}')\nspark = build") if named else JOB
-    done = subprocess.run([sys.executable, "-c", code, f"{data_root}/sf0.001"], capture_output=True, text=True, timeout=300)
+    setting = f"--conf spark.checkpoint.dir={scratch}/work " if named else ""
+    # An empty configuration folder, so that the machine's own settings don't count.
+    env = os.environ | {"SPARK_CONF_DIR": scratch, "PYSPARK_SUBMIT_ARGS": f"{setting}pyspark-shell"}
+    done = subprocess.run([sys.executable, "-c", JOB, f"{data_root}/sf0.001"], capture_output=True, text=True, timeout=300, env=env)
     assert done.returncode == 0, done.stderr[-2000:]
     assert named == (f"folder {scratch}" in done.stdout)

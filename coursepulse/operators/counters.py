@@ -31,6 +31,15 @@ from coursepulse.functions.rowkeys import (
 
 COURSE_KEYS = ["day", "course_id"]
 REFERRER_KEYS = ["day", "host", "course_id"]
+# Types of the columns that counters can be kept by.
+KEY_TYPES = {
+    "day": T.DateType(),
+    "host": T.StringType(),
+    "course_id": T.IntegerType(),
+    "hour": T.TimestampNTZType(),
+    "kafka_ts": T.TimestampNTZType(),
+    "closes": T.DateType(),
+}
 # Batch id under which the stored starting counters are loaded into a store.
 SEED_BATCH = -1
 _PERIOD = "writer STRING, upto BIGINT, snapshot STRING, deltas STRING"
@@ -76,6 +85,14 @@ def stored_referrer_counts(counters: DataFrame) -> DataFrame:
     return sum_by(parsed, REFERRER_KEYS)
 
 
+def recounted(stored: DataFrame, daily: DataFrame, days: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``stored`` counts with those of ``days`` replaced by the ``daily`` ones.
+
+    A day's stored counts all go, also where the new count has no row for them."""
+    kept = stored.join(days.select("day").distinct(), "day", "left_anti")
+    return kept.select(*keys, "click_count").unionByName(daily.select(*keys, "click_count"))
+
+
 def lookup_counts(keys: DataFrame, counts: DataFrame, key_cols: Sequence[str], out: str = "click_count") -> DataFrame:
     """Each requested key with its count, 0 when no counter exists."""
     found = counts.select(*key_cols, F.col("click_count").alias("_found"))
@@ -131,8 +148,7 @@ class CounterStore:
         return CounterStore(self.spark, self.path, self.keys, writer)
 
     def _schema(self) -> T.StructType:
-        types = {"day": T.DateType(), "host": T.StringType(), "course_id": T.IntegerType()}
-        fields = [T.StructField(k, types[k]) for k in self.keys if k != "day"]
+        fields = [T.StructField(k, KEY_TYPES[k]) for k in self.keys if k != "day"]
         return T.StructType(
             [*fields, T.StructField("click_count", T.LongType()), T.StructField("day", T.DateType()), T.StructField("batch_id", T.LongType())]
         )
@@ -246,9 +262,8 @@ def read_totals(spark: SparkSession, path: str, keys: Sequence[str], day: str |
 
     With ``day`` the read is pruned to that day's partition.
     """
-    types = {"day": T.DateType(), "host": T.StringType(), "course_id": T.IntegerType()}
     schema = T.StructType(
-        [T.StructField(k, types[k]) for k in keys if k != "day"] + [T.StructField("click_count", T.LongType()), T.StructField("day", T.DateType())]
+        [T.StructField(k, KEY_TYPES[k]) for k in keys if k != "day"] + [T.StructField("click_count", T.LongType()), T.StructField("day", T.DateType())]
     )
     df = spark.read.schema(schema).parquet(path)
     if day is not None:

@@ -1,18 +1,20 @@
 """Jobs over the stored daily counters.
 
-``course_totals`` and ``referrer_totals`` are the batch form of the counter
-job: the stored counters are loaded into a counter store as its starting
-batch, the access log's daily counts are added as one batch, and the totals
-are written as a table partitioned by day.  Reports read that table.
+``course_counts`` and ``referrer_counts`` are the batch form of the counter job: the
+stored counters plus the access log's daily counts.  One-off reports are made from them
+directly.  ``course_store`` and ``referrer_store`` put the same counts into a counter
+store, to which a stream can go on adding.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from coursepulse.operators import counters, counts, logs
 from coursepulse.operators.counters import COURSE_KEYS, REFERRER_KEYS, CounterStore, read_totals
 from coursepulse.session import new_run_dir
+from coursepulse.sinks.versioned import VersionedTable
 from coursepulse.sources.tables import read_spread, read_table
 
 # The month the counter lookup covers.
@@ -44,30 +46,70 @@ def referrer_store(spark: SparkSession, data_dir: str, batch_id: int = 0) -> Cou
     return store
 
 
-def _totals_path(store: CounterStore) -> str:
-    return store.path.rsplit("/", 1)[0] + "/totals"
+def _added(stored: DataFrame, daily: DataFrame, keys: list[str], day: str | None) -> DataFrame:
+    parts = stored.select(*keys, "click_count").unionByName(daily.select(*keys, "click_count"))
+    if day is not None:
+        parts = parts.where(F.col("day") == F.lit(day).cast("date"))
+    return counters.sum_by(parts, keys).select(*keys, "click_count")
 
 
-def course_totals(spark: SparkSession, data_dir: str) -> str:
-    """Path of the course counter totals table (partitioned by day)."""
-    store = course_store(spark, data_dir)
-    return store.write_totals(_totals_path(store))
+def course_counts(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """Stored course counters plus the access log's clicks, without writing anything.
+
+    With ``day`` other days' clicks are dropped before they are counted."""
+    daily = counts.daily_course_clicks(logs.course_clicks(read_spread(spark, data_dir, "access_log"), columns=["event_time", "course_id"]))
+    return _added(counters.stored_course_counts(read_table(spark, data_dir, "course_counters")), daily, COURSE_KEYS, day)
+
+
+def referrer_counts(spark: SparkSession, data_dir: str, day: str | None = None) -> DataFrame:
+    """Stored referrer counters plus the access log's referred clicks (see
+    ``course_counts``)."""
+    daily = counts.daily_referrer_clicks(logs.referred_clicks(read_spread(spark, data_dir, "access_log")))
+    return _added(counters.stored_referrer_counts(read_table(spark, data_dir, "referrer_counters")), daily, REFERRER_KEYS, day)
 
 
-def referrer_totals(spark: SparkSession, data_dir: str) -> str:
-    """Path of the referrer counter totals table (partitioned by day)."""
-    store = referrer_store(spark, data_dir)
-    return store.write_totals(_totals_path(store))
+def _written_totals(spark: SparkSession, totals: DataFrame, job: str, keys: list[str]) -> DataFrame:
+    path = f"{new_run_dir(spark, job)}/totals"
+    totals.hint("rebalance", "day").write.partitionBy("day").parquet(path)
+    return read_totals(spark, path, keys)
 
 
 def counter_accumulate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Course counter totals after adding the access log."""
-    return read_totals(spark, course_totals(spark, data_dir), COURSE_KEYS)
+    """Course counter totals after adding the access log, written as a table
+    partitioned by day."""
+    return _written_totals(spark, course_counts(spark, data_dir), "course-counters", COURSE_KEYS)
 
 
 def counter_accumulate_referrer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Referrer counter totals after adding the access log."""
-    return read_totals(spark, referrer_totals(spark, data_dir), REFERRER_KEYS)
+    """Referrer counter totals after adding the access log, written as a table
+    partitioned by day."""
+    return _written_totals(spark, referrer_counts(spark, data_dir), "referrer-counters", REFERRER_KEYS)
+
+
+def rebuild_counters(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Recount every day found in the access log and replace that day's counters in both
+    counter tables; other days keep theirs.
+
+    ``root`` holds the corrected tables.  If an earlier run left some there, they are
+    corrected in turn; otherwise the stored counters are.  Both tables become valid at
+    once, so a run that dies between them leaves the old ones, and a rerun corrects both.
+    """
+    versions = VersionedTable(spark, root or new_run_dir(spark, "rebuilt-counters"))
+    latest = versions.latest()
+    if latest is None:
+        version = 0
+        course = counters.stored_course_counts(read_table(spark, data_dir, "course_counters"))
+        referrer = counters.stored_referrer_counts(read_table(spark, data_dir, "referrer_counters"))
+    else:
+        version = latest[0] + 1
+        course, referrer = (spark.read.parquet(f"{latest[1]}/{name}") for name in ("course", "referrer"))
+    daily = counts.daily_course_clicks(logs.course_clicks(read_spread(spark, data_dir, "access_log"), columns=["event_time", "course_id"]))
+    daily_path = f"{new_run_dir(spark, 'recounted-days')}/daily"
+    daily.write.parquet(daily_path)  # read three times below
+    daily = spark.read.parquet(daily_path)
+    by_host = counts.daily_referrer_clicks(logs.referred_clicks(read_spread(spark, data_dir, "access_log")))
+    tables = {"course": counters.recounted(course, daily, daily, COURSE_KEYS), "referrer": counters.recounted(referrer, by_host, daily, REFERRER_KEYS)}
+    return spark.read.parquet(f"{versions.commit_together(tables, version)}/course")
 
 
 def split_course_row_key(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ session's work folder, never over the table being read, and return it.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from coursepulse.operators import catalog, cells, keyed
 from coursepulse.session import both, new_run_dir, work_dir
 from coursepulse.sinks.versioned import VersionedTable
+from coursepulse.sinks.widetable import WideTable, column_maps
 from coursepulse.sources.tables import read_table
 
 # Example parameters of the gets and scans.
@@ -139,6 +141,17 @@ def create_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(f"profiles.{name}")
 
 
+def load_wide_table(spark: SparkSession, data_dir: str, families: Sequence[str] = ("info", "tmp")) -> DataFrame:
+    """Create a wide-column table that declares ``families`` and load the edited profiles
+    into it, a map of columns per row and family; puts of other families are refused and
+    kept beside the table."""
+    table = WideTable(spark, "profiles", f"wide_{uuid.uuid4().hex[:8]}", new_run_dir(spark, "wide-table"))
+    table.create(families, _namespace_dir(spark, "profiles"))
+    puts = _edits(spark, data_dir).where(F.col("op") == "put")
+    table.put(column_maps(cells.put_cells(_cells(spark, data_dir), puts)))
+    return table.read()
+
+
 def drop_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the account table into a fresh namespace, drop it, then drop the
     namespace; returns the account rows the dropped table held and whether

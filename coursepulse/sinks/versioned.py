@@ -41,8 +41,19 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, version: int) -> str:
         """Write ``df`` as ``version`` and record it; returns its folder."""
+        return self._record({"": df}, version)
+
+    def commit_together(self, tables: dict[str, DataFrame], version: int) -> str:
+        """Write several tables, each to the folder of its name, as one ``version``.
+
+        The version counts only once all of them are complete, so readers never see
+        one table changed and another not."""
+        return self._record({f"/{name}": df for name, df in tables.items()}, version)
+
+    def _record(self, tables: dict[str, DataFrame], version: int) -> str:
         path = self.version_path(version)
-        df.write.mode("overwrite").parquet(path)
+        for folder, df in tables.items():
+            df.write.mode("overwrite").parquet(path + folder)
         self.spark.createDataFrame([(version, path)], "version BIGINT, path STRING").coalesce(1).write.mode("append").parquet(self.ledger_path)
         return path
 

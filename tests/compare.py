@@ -20,6 +20,8 @@ TABLES = [
     "user_accounts",
     "account_changes",
     "city_population",
+    "queue_commits",
+    "deliveries",
 ]
 
 

@@ -10,6 +10,8 @@ from coursepulse.llm.storage import stored
 WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3
 SEED = 17
+#: Draws tried per source.
+DRAWS = 64
 WORD = r"[^\x20\x09-\x0D]+"
 
 
@@ -42,11 +44,36 @@ def source_rates(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repea
     return levels.withColumn("target", target).select("source", "source_size", "target", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0).alias("rate"))
 
 
-def copies(rate: str = "rate", seed: int = SEED) -> Column:
-    """floor(rate) copies and one more with the fraction as its probability,
-    decided by a hash of the doc_id."""
-    unit = F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), F.lit(1 << 53)) / F.lit(float(1 << 53))
-    return (F.floor(rate) + (unit < F.col(rate) - F.floor(rate)).cast("long")).cast("long")
+def _unit(seed: int) -> Column:
+    """A number below 1 for every doc_id, decided by its hash."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.col("doc_id").cast("long")), F.lit(1 << 53)) / F.lit(float(1 << 53))
+
+
+def copies(rate: str = "rate", draw: str = "draw", seed: int = SEED) -> Column:
+    """floor(rate) copies and one more with the fraction as its probability, decided by a
+    hash of the doc_id and the number of the draw."""
+    drawn = F.pmod(_unit(seed) + F.col(draw) / F.lit(float(DRAWS)), F.lit(1.0)) < F.col(rate) - F.floor(rate)
+    return (F.floor(rate) + drawn.cast("long")).cast("long")
+
+
+def source_draws(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
+    """The result of ``source_rates`` for ``sizes(doc_id, source, size)`` with ``draw``.
+
+    A single draw can leave a source of few or very unequal documents far from its
+    target.  So ``DRAWS`` of them are tried for every source, in one pass that only adds
+    up sizes, and the one that comes closest counts.
+    """
+    # Written first, so that the planner knows its size when it joins.
+    rates = stored(source_rates(sizes, weights, max_repeats), "source-rates")
+    of = rates.select(F.col("source").alias("of_source"), "target", "rate")
+    tried = sizes.join(of, sizes.source.eqNullSafe(of.of_source)).withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(DRAWS - 1))))
+    taken = tried.groupBy("of_source", "target", "draw").agg(F.sum(F.col("size") * copies(seed=seed)).alias("taken"))
+    best = taken.groupBy("of_source").agg(F.min(F.struct(F.abs(F.col("taken") - F.col("target")).alias("off"), "draw")).alias("best"))
+    return stored(rates.join(best, rates.source.eqNullSafe(best.of_source)).select(*rates.columns, F.col("best.draw").alias("draw")), "source-draws")
+
+
+def _sizes(docs: DataFrame) -> DataFrame:
+    return stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count().alias("size")), "document-sizes")
 
 
 def mix_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
@@ -58,9 +85,8 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: i
     null texts have size 0, repeated rows are taken equally often, and rows with a
     null doc_id all share one decision.  A source without words takes no copies.
     """
-    sizes = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("source").cast("string").alias("source"), word_count().alias("size")), "document-sizes")
-    # Written first, so that the planner knows its size when it joins.
-    rates = stored(source_rates(sizes, weights, max_repeats), "source-rates").withColumnRenamed("source", "of_source")
+    sizes = _sizes(docs)
+    rates = source_draws(sizes, weights, max_repeats, seed).withColumnRenamed("source", "of_source")
     planned = sizes.join(rates, sizes.source.eqNullSafe(rates.of_source)).withColumn("copies", copies(seed=seed))
     return planned.select("doc_id", "source", "size", "source_size", "target", "copies", (F.col("size") * F.col("copies")).alias("taken"))
 
@@ -68,8 +94,7 @@ def mix_plan(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: i
 def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_repeats: int = MAX_REPEATS, seed: int = SEED) -> DataFrame:
     """The mix itself: every document as often as ``mix_plan`` takes it, with all
     its columns and ``copy_no`` from 1 (an input column of that name gives way)."""
-    sizes = docs.select(F.col("source").cast("string").alias("source"), word_count().alias("size"))
-    rates = stored(source_rates(sizes, weights, max_repeats), "source-rates").select(F.col("source").alias("_of_source"), F.col("rate").alias("_rate"))
+    rates = source_draws(_sizes(docs), weights, max_repeats, seed).select(F.col("source").alias("_of_source"), F.col("rate").alias("_rate"), F.col("draw").alias("_draw"))
     docs = docs.drop("copy_no")
-    planned = docs.join(rates, docs.source.cast("string").eqNullSafe(rates["_of_source"])).withColumn("_copies", copies("_rate", seed)).where("_copies > 0")
+    planned = docs.join(rates, docs.source.cast("string").eqNullSafe(rates["_of_source"])).withColumn("_copies", copies("_rate", "_draw", seed)).where("_copies > 0")
     return planned.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))).alias("copy_no"))

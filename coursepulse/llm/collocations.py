@@ -12,6 +12,7 @@ abandoned.  A phrase that straddles two tasks is counted by both and added up.
 from __future__ import annotations
 
 import hashlib
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coursepulse.llm.blocks import Slice, byte_set, constants, mixed, text_slices, words_of
+from coursepulse.llm.key_table import counted, frequent_table, maybe_frequent
 from coursepulse.llm.storage import stored
 
 LONGEST = 5
@@ -35,11 +37,6 @@ _WORDS = ~(_BREAKS | byte_set((0x09, 0x09), (0x20, 0x20)))
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 _NEXT = constants(1, 41)[0] | np.uint64(1)
-#: Keys held by a task before it passes their counts on.
-_HELD_KEYS = 1 << 22
-#: Size of the table that tells frequent words and pairs, in bits.  It is the same for any
-#: amount of text: a fuller table lets more rare suffixes through, which costs time only.
-TABLE_BITS = 1 << 27
 
 
 class Pieces(NamedTuple):
@@ -78,41 +75,23 @@ def _pair_keys(pieces: Pieces) -> np.ndarray:
 def _count_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often words and pairs occur, by key, and under a null key all words of a
     language."""
-    held: list[np.ndarray] = []
-
-    def counts() -> pa.RecordBatch:
-        keys, n = np.unique(np.concatenate(held), return_counts=True)
-        held.clear()
-        return pa.RecordBatch.from_arrays([pa.nulls(len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(n)], names=["lang", "key", "n"])
-
-    for batch in batches:
-        languages = _language_keys(batch.column("lang"))
-        n_words = np.zeros(batch.num_rows, dtype=np.int64)
-        for texts in text_slices(batch.column("text")):
-            pieces = _pieces(texts, languages)
-            n_words[texts.first : texts.last] = np.bincount(pieces.row, minlength=texts.last - texts.first)
-            held += [pieces.keys, _pair_keys(pieces)[pieces.followed]]
-            if sum(map(len, held)) > _HELD_KEYS:
-                yield counts()
-        total = pa.table({"lang": batch.column("lang"), "n": n_words}).group_by("lang").aggregate([("n", "sum")]).combine_chunks()
-        for part in total.to_batches():
-            yield pa.RecordBatch.from_arrays([part.column("lang"), pa.nulls(part.num_rows, pa.int64()), part.column("n_sum")], names=["lang", "key", "n"])
-    if held:
-        yield counts()
-
-
-def _slots(keys: np.ndarray) -> np.ndarray:
-    return keys & np.uint64(TABLE_BITS - 1)
-
-
-def _frequent_table(counts: DataFrame, least: int) -> np.ndarray:
-    """A bit for every key that occurs ``least`` times, at the place its low bits name.
-    Spark puts the bits together, so the driver gets the table and never the keys."""
-    slots = counts.where((F.col("n") >= least) & F.col("key").isNotNull()).select(F.col("key").bitwiseAND(F.lit(TABLE_BITS - 1)).alias("slot"))
-    bits = slots.groupBy(F.expr("cast(slot div 64 as int)").alias("place")).agg(F.expr("bit_or(shiftleft(1L, cast(slot % 64 as int)))").alias("bits")).toArrow()
-    table = np.zeros(TABLE_BITS // 64, dtype=np.uint64)
-    table[bits["place"].to_numpy()] = bits["bits"].to_numpy().view(np.uint64)
-    return table
+    sizes: Counter[str] = Counter()
+
+    def keys() -> Iterator[np.ndarray]:
+        for batch in batches:
+            languages = _language_keys(batch.column("lang"))
+            n_words = np.zeros(batch.num_rows, dtype=np.int64)
+            for texts in text_slices(batch.column("text")):
+                pieces = _pieces(texts, languages)
+                n_words[texts.first : texts.last] = np.bincount(pieces.row, minlength=texts.last - texts.first)
+                yield np.r_[pieces.keys, _pair_keys(pieces)[pieces.followed]]
+            for part in pa.table({"lang": batch.column("lang"), "n": n_words}).group_by("lang").aggregate([("n", "sum")]).to_pylist():
+                sizes[part["lang"]] += part["n_sum"]
+
+    for key, n in counted(keys()):
+        yield pa.RecordBatch.from_arrays([pa.nulls(len(key), pa.string()), pa.array(key.view(np.int64)), pa.array(n)], names=["lang", "key", "n"])
+    if sizes:
+        yield pa.RecordBatch.from_arrays([pa.array(sizes, pa.string()), pa.nulls(len(sizes), pa.int64()), pa.array(sizes.values(), pa.int64())], names=["lang", "key", "n"])
 
 
 def _texts_of(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray, per_text: np.ndarray) -> pa.Array:
@@ -133,18 +112,12 @@ def _suffixes(table: Broadcast[np.ndarray]):
     """Distinct suffixes of each slice of text, up to the first rare word or pair."""
 
     def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits = table.value
-
-        def frequent(keys: np.ndarray) -> np.ndarray:
-            slots = _slots(keys)
-            return (bits[slots // np.uint64(64)] >> (slots % np.uint64(64))) & np.uint64(1) == 1
-
         for batch in batches:
             languages = _language_keys(batch.column("lang"))
             for texts in text_slices(batch.column("text")):
                 pieces = _pieces(texts, languages)
-                at = np.flatnonzero(frequent(pieces.keys))
-                goes_on = np.r_[pieces.followed & frequent(_pair_keys(pieces)), np.zeros(LONGEST, dtype=bool)]
+                at = np.flatnonzero(maybe_frequent(table.value, pieces.keys))
+                goes_on = np.r_[pieces.followed & maybe_frequent(table.value, _pair_keys(pieces)), np.zeros(LONGEST, dtype=bool)]
                 size, suffix, more = np.ones(len(at), dtype=np.int64), pieces.keys[at], np.ones(len(at), dtype=bool)
                 for k in range(1, LONGEST):
                     more = more & goes_on[at + k - 1]
@@ -218,7 +191,7 @@ def frequent_phrases(docs: DataFrame, least: int = MIN_COUNT) -> tuple[DataFrame
     times in a language, and ``lang, n_words`` for every language."""
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
     counts = stored(texts.mapInArrow(_count_keys, "lang string, key long, n long").groupBy("lang", "key").agg(F.sum("n").alias("n")).where((F.col("n") >= least) | F.col("lang").isNotNull()), "word-and-pair-counts")
-    table = docs.sparkSession.sparkContext.broadcast(_frequent_table(counts, least))
+    table = docs.sparkSession.sparkContext.broadcast(frequent_table(counts, least))
     suffixes = stored(texts.mapInArrow(_suffixes(table), "lang string, suffix string, n long").groupBy("lang", "suffix").agg(F.sum("n").alias("n")), "suffixes")
     parts = suffixes.repartitionByRange("lang", "suffix").mapInArrow(_count_phrases(least), "lang string, phrase string, n long")
     phrases = parts.groupBy("lang", "phrase").agg(F.sum("n").alias("a")).where(F.col("a") >= least)

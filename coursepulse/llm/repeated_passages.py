@@ -5,79 +5,164 @@ earlier.  All runs are compared, one from every word on, so a passage is found i
 full wherever it stands, whatever its lines, sentences or punctuation.  Runs are
 compared by digests of their words, with A-Z taken as a-z and white space ignored.
 The earliest occurrence by doc_id and position stays.
+
+Most runs occur once.  So digests alone are counted first, and only runs that may be
+repeated are grouped with their places.  Each group names its earliest place; all other
+runs of a repeated digest are repeats, so a document needs no more than the places in it
+that stay.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.llm.blocks import SPACED_WORDS, mixed, run_hashes, text_slices, words_of
+from coursepulse.llm.blocks import SPACED_WORDS, Slice, Words, mixed, run_hashes, starts_of, text_slices, words_of
+from coursepulse.llm.key_table import counted, frequent_table, maybe_frequent
 from coursepulse.llm.storage import stored
 
 MIN_WORDS = 8
 
-_RUNS = "doc_id long, word int, start int, end int, digest long, check int"
+_PLACES = "digest long, check int, doc_id long, start int"
+_SPANS = "doc_id long, start int, end int, digest long, check int, text_sha256 string"
+
+
+def _digests(texts: Slice, size: int) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The words of a slice, the digests of all its runs of ``size`` words, and the word
+    each run begins with."""
+    words = words_of(texts, SPACED_WORDS)
+    if not (words.counts >= size).any():
+        return words, np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+    digest, row = run_hashes(words, size)
+    digest = digest[words.counts[row] >= size]
+    ends = np.repeat(np.cumsum(words.counts), words.counts)
+    return words, digest, np.flatnonzero(np.arange(len(ends)) + size <= ends)
+
+
+def _checks(words: Words, size: int, chosen: np.ndarray) -> np.ndarray:
+    """A second digest of the ``chosen`` runs."""
+    check, row = run_hashes(words._replace(hashes=mixed(words.hashes + np.uint64(1))), size)
+    return (check[words.counts[row] >= size][chosen] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+class _Points(NamedTuple):
+    """Byte offsets of a slice as code points of their row."""
+
+    before: np.ndarray
+    base: np.ndarray
+
+    @classmethod
+    def of(cls, texts: Slice) -> _Points:
+        # Bytes that continue a character don't count.
+        before = np.r_[0, np.cumsum((texts.data & 0xC0) != 0x80)]
+        return cls(before, before[texts.offsets[:-1]])
+
+    def at(self, offsets: np.ndarray, row: np.ndarray) -> np.ndarray:
+        return self.before[offsets] - self.base[row]
+
+
+def _count_runs(size: int):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for digest, n in counted(_digests(texts, size)[1] for batch in batches for texts in text_slices(batch.column("text"))):
+            yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64)), pa.array(n)], names=["key", "n"])
 
+    return count
 
-def _runs(size: int):
-    def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _places(table: Broadcast[np.ndarray], size: int):
+    """Where the runs stand that may be repeated."""
+
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column("text")):
-                words = words_of(texts, SPACED_WORDS)
-                if not (words.counts >= size).any():
+                words, digest, first = _digests(texts, size)
+                chosen = maybe_frequent(table.value, digest)
+                if not chosen.any():
                     continue
-                digest, row = run_hashes(words, size)
-                check, _ = run_hashes(words._replace(hashes=mixed(words.hashes + np.uint64(1))), size)
-                full = words.counts[row] >= size
-                digest, check, row = digest[full], check[full] >> np.uint64(32), row[full]
-                heads = np.cumsum(words.counts) - words.counts
-                of_word = np.repeat(np.arange(len(words.counts)), words.counts)
-                place = np.arange(len(of_word)) - heads[of_word]
-                first = np.flatnonzero(place + size <= words.counts[of_word])
-                inside = SPACED_WORDS[texts.data]
-                # The last byte of each word: before white space, or before the next text.
-                last = np.r_[words.starts[1:], len(inside)] - 1
-                spaces = np.r_[0, np.cumsum(~inside)]
-                last -= spaces[last + 1] - spaces[words.starts]
-                # Bytes that continue a character don't count in code points.
-                points = np.r_[0, np.cumsum((texts.data & 0xC0) != 0x80)]
-                base = points[texts.offsets[:-1]][row]
+                row = np.repeat(np.arange(len(words.counts)), words.counts)[first[chosen]]
+                start = _Points.of(texts).at(words.starts[first[chosen]], row)
                 ids = batch.column("doc_id").slice(texts.first, texts.last - texts.first).take(pa.array(row))
-                columns = [place[first].astype(np.int32), (points[words.starts[first]] - base).astype(np.int32), (points[last[first + size - 1] + 1] - base).astype(np.int32), digest.view(np.int64), check.astype(np.uint32).view(np.int32)]
-                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns)], names=["doc_id", "word", "start", "end", "digest", "check"])
+                yield pa.RecordBatch.from_arrays([pa.array(digest[chosen].view(np.int64)), pa.array(_checks(words, size, chosen)), ids, pa.array(start.astype(np.int32))], names=["digest", "check", "doc_id", "start"])
+
+    return places
+
+
+def _spans(table: Broadcast[np.ndarray], size: int):
+    """The repeats of each document: all its runs that may be repeated, but for those that
+    stay (``firsts``) and those that overlap their own first occurrence."""
 
-    return runs
+    def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for texts in text_slices(batch.column("text")):
+                words, digest, first = _digests(texts, size)
+                chosen = maybe_frequent(table.value, digest)
+                if not chosen.any():
+                    continue
+                of_word = np.repeat(np.arange(len(words.counts)), words.counts)
+                row, points = of_word[first], _Points.of(texts)
+                key = (row.astype(np.int64) << 32) | points.at(words.starts[first], row)
+                firsts = batch.column("firsts").slice(texts.first, texts.last - texts.first)
+                kept = firsts.flatten()
+                wanted = (np.repeat(np.arange(len(firsts)), np.diff(firsts.offsets.to_numpy())).astype(np.int64) << 32) | kept.field("start").to_numpy()
+                at = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
+                at = at[(key[at] == wanted) & (digest[at] == kept.field("digest").to_numpy().view(np.uint64))]
+                repeated = chosen.copy()
+                for step in range(size):
+                    near = at[at + step < len(row)]
+                    same = (row[near + step] == row[near]) & (digest[near + step] == digest[near])
+                    repeated[near[same] + step] = False
+                runs = np.flatnonzero(repeated)
+                if not len(runs):
+                    continue
+                # Runs that overlap or touch make one span.
+                begins = np.r_[True, (first[runs[1:]] > first[runs[:-1]] + size) | (row[runs[1:]] != row[runs[:-1]])]
+                head, last = runs[begins], runs[np.r_[begins[1:], True]]
+                word = first[last] + size - 1
+                inside = np.r_[0, np.cumsum(SPACED_WORDS[texts.data])]
+                length = (inside[np.r_[words.starts, len(texts.data)][1:]] - inside[words.starts])[word]
+                start, end = points.at(words.starts[first[head]], row[head]), points.at(words.starts[word] + length, row[head])
+                heads = np.zeros(len(digest), dtype=bool)
+                heads[head] = True
+                left = np.empty(len(head), dtype=object)
+                bounds = np.r_[starts_of(row[head]), len(head)]
+                for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+                    text = batch.column("text")[texts.first + int(row[head[a]])].as_py()
+                    parts = [text[x:y] for x, y in zip([0, *end[a:b]], [*start[a:b], len(text)], strict=True)]
+                    left[a:b] = hashlib.sha256("".join(parts).encode()).hexdigest()
+                ids = batch.column("doc_id").slice(texts.first, texts.last - texts.first).take(pa.array(row[head]))
+                columns = [start.astype(np.int32), end.astype(np.int32), digest[heads].view(np.int64), _checks(words, size, heads)]
+                yield pa.RecordBatch.from_arrays([ids, *map(pa.array, columns), pa.array(left, pa.string())], names=["doc_id", "start", "end", "digest", "check", "text_sha256"])
+
+    return spans
 
 
 def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Every passage of ``docs(doc_id, text)`` of ``min_words`` words or more that
     occurs earlier.
 
-    Returns ``doc_id, start, end`` (code points of the original text, end exclusive)
-    and ``first_doc_id, first_start``, the occurrence that stays.  Spans don't overlap:
-    where the words go on in another earlier place, a new span starts.  A run that
-    overlaps its own first occurrence is no repeat.  Null and empty texts have no
-    passages.  Rows with a null doc_id are left alone, and repeated rows count as one
-    document.
+    Returns ``doc_id, start, end`` (code points of the original text, end exclusive),
+    ``first_doc_id, first_start``, where the first ``min_words`` words of the passage
+    stay, and ``text_sha256``, a digest of what is left of the document without all its
+    repeats.  Spans don't overlap.  A run that overlaps its own first occurrence is no
+    repeat.  Null and empty texts have no passages.  Rows with a null doc_id are left
+    alone, and repeated rows count as one document.
     """
-    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    runs = texts.mapInArrow(_runs(min_words), _RUNS)
-    place = F.struct("doc_id", "word", "start", "end")
-    first = stored(runs.groupBy("digest", "check").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first <> last").drop("last"), "repeated-runs")
-    again = runs.join(first, ["digest", "check"]).where("doc_id > first.doc_id or (doc_id = first.doc_id and start >= first.end)")
-
-    in_order = Window.partitionBy("doc_id").orderBy("word", "start")
-    step = F.col("word") - F.lag("word").over(in_order)
-    goes_on = (step <= 1) & (F.col("first.doc_id") == F.lag("first.doc_id").over(in_order)) & (F.col("first.word") - F.lag("first.word").over(in_order) == step)
-    marked = again.select("doc_id", "word", "start", "end", "first", F.when(goes_on, 0).otherwise(1).alias("new"))
-    spans = marked.withColumn("span", F.sum("new").over(in_order.rowsBetween(Window.unboundedPreceding, 0))).groupBy("doc_id", "span").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.min("first").alias("first"))
-    following = F.lead("start").over(Window.partitionBy("doc_id").orderBy("span"))
-    return spans.select("doc_id", "start", F.least("end", following).alias("end"), F.col("first.doc_id").alias("first_doc_id"), F.col("first.start").alias("first_start"))
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    counts = texts.mapInArrow(_count_runs(min_words), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    table = docs.sparkSession.sparkContext.broadcast(frequent_table(counts, 2))
+    places = texts.mapInArrow(_places(table, min_words), _PLACES)
+    firsts = stored(places.groupBy("digest", "check").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("digest", "check", "first.*"), "first-places")
+    staying = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "digest")).alias("firsts"))
+    known = texts.join(staying, "doc_id", "left").select("doc_id", "text", F.coalesce("firsts", F.array().cast("array<struct<start:int,digest:bigint>>")).alias("firsts"))
+    spans = stored(known.mapInArrow(_spans(table, min_words), _SPANS).distinct(), "repeated-spans")
+    return spans.join(firsts.toDF("digest", "check", "first_doc_id", "first_start"), ["digest", "check"]).select("doc_id", "start", "end", "first_doc_id", "first_start", "text_sha256")
 
 
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from coursepulse.llm import collocations as phrases
+from coursepulse.llm import key_table
 from coursepulse.llm.filter_audit import filter_audit
 from coursepulse.llm.licence_texts import PHRASES, TEMPLATES
 from coursepulse.llm.licences import Automaton, licence_spans, plain_words
@@ -139,7 +140,7 @@ def test_collocations_match_brute_force(spark, parts, monkeypatch):
     texts += [None, "", "?!", "one two three four five six " * 30, "la " * 500, *texts[:5]]
     rows = [(i, text, own.choice(["en", "fr", None, "und"]), "s") for i, text in enumerate(texts)]
     docs = _clashing(spark.createDataFrame(rows, DOCS)).repartition(parts)
-    monkeypatch.setattr(phrases, "_HELD_KEYS", 500)
+    monkeypatch.setattr(key_table.counted, "__defaults__", (500,))
     for top in (2000, 5):
         assert sorted(map(tuple, phrases.collocations(docs, 12, top).collect())) == sorted(_brute_force(rows, 12, top))
     assert phrases.collocations(docs.where("false"), 12).count() == 0

@@ -7,9 +7,9 @@ compared by digests of their words, with A-Z taken as a-z and white space ignore
 The earliest occurrence by doc_id and position stays.
 
 Most runs occur once.  So digests alone are counted first, and only runs that may be
-repeated are grouped with their places.  Each group names its earliest place; all other
-runs of a repeated digest are repeats, so a document needs no more than the places in it
-that stay.
+repeated are grouped with their documents.  Each group names its earliest document; all
+other runs of a repeated digest are repeats, so a document needs to know no more than
+which of its runs stay.
 """
 
 from __future__ import annotations
@@ -24,13 +24,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.llm.blocks import SPACED_WORDS, Slice, Words, mixed, run_hashes, starts_of, text_slices, words_of
+from coursepulse.llm.blocks import SPACED_WORDS, Slice, Words, constants, mixed, run_hashes, starts_of, text_slices, words_of
 from coursepulse.llm.key_table import counted, frequent_table, maybe_frequent
 from coursepulse.llm.storage import stored
 
 MIN_WORDS = 8
 
-_PLACES = "digest long, check int, doc_id long, start int"
+#: Bits of a digest that are counted; runs that share them are told apart afterwards.
+_COUNTED = np.uint64((1 << 40) - 1)
+_PLACES = "digest long, check int, doc_id long"
 _SPANS = "doc_id long, start int, end int, digest long, check int, text_sha256 string"
 
 
@@ -70,14 +72,14 @@ class _Points(NamedTuple):
 
 def _count_runs(size: int):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for digest, n in counted(_digests(texts, size)[1] for batch in batches for texts in text_slices(batch.column("text"))):
+        for digest, n in counted(_digests(texts, size)[1] & _COUNTED for batch in batches for texts in text_slices(batch.column("text"))):
             yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64)), pa.array(n)], names=["key", "n"])
 
     return count
 
 
 def _places(table: Broadcast[np.ndarray], size: int):
-    """Where the runs stand that may be repeated."""
+    """The documents of all runs that may be repeated."""
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,9 +89,8 @@ def _places(table: Broadcast[np.ndarray], size: int):
                 if not chosen.any():
                     continue
                 row = np.repeat(np.arange(len(words.counts)), words.counts)[first[chosen]]
-                start = _Points.of(texts).at(words.starts[first[chosen]], row)
                 ids = batch.column("doc_id").slice(texts.first, texts.last - texts.first).take(pa.array(row))
-                yield pa.RecordBatch.from_arrays([pa.array(digest[chosen].view(np.int64)), pa.array(_checks(words, size, chosen)), ids, pa.array(start.astype(np.int32))], names=["digest", "check", "doc_id", "start"])
+                yield pa.RecordBatch.from_arrays([pa.array(digest[chosen].view(np.int64)), pa.array(_checks(words, size, chosen)), ids], names=["digest", "check", "doc_id"])
 
     return places
 
@@ -105,14 +106,14 @@ def _spans(table: Broadcast[np.ndarray], size: int):
                 chosen = maybe_frequent(table.value, digest)
                 if not chosen.any():
                     continue
-                of_word = np.repeat(np.arange(len(words.counts)), words.counts)
-                row, points = of_word[first], _Points.of(texts)
-                key = (row.astype(np.int64) << 32) | points.at(words.starts[first], row)
+                row, points = np.repeat(np.arange(len(words.counts)), words.counts)[first], _Points.of(texts)
+                # A staying digest means the first of the document's runs that have it.
+                of_row = constants(len(words.counts), 61)
+                own, earliest = np.unique(digest ^ of_row[row], return_index=True)
                 firsts = batch.column("firsts").slice(texts.first, texts.last - texts.first)
-                kept = firsts.flatten()
-                wanted = (np.repeat(np.arange(len(firsts)), np.diff(firsts.offsets.to_numpy())).astype(np.int64) << 32) | kept.field("start").to_numpy()
-                at = np.minimum(np.searchsorted(key, wanted), len(key) - 1)
-                at = at[(key[at] == wanted) & (digest[at] == kept.field("digest").to_numpy().view(np.uint64))]
+                wanted = firsts.flatten().to_numpy().view(np.uint64) ^ np.repeat(of_row, np.diff(firsts.offsets.to_numpy()))
+                place = np.minimum(np.searchsorted(own, wanted), len(own) - 1)
+                at = earliest[place[own[place] == wanted]]
                 repeated = chosen.copy()
                 for step in range(size):
                     near = at[at + step < len(row)]
@@ -148,7 +149,7 @@ def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     occurs earlier.
 
     Returns ``doc_id, start, end`` (code points of the original text, end exclusive),
-    ``first_doc_id, first_start``, where the first ``min_words`` words of the passage
+    ``first_doc_id``, the document in which the first ``min_words`` words of the passage
     stay, and ``text_sha256``, a digest of what is left of the document without all its
     repeats.  Spans don't overlap.  A run that overlaps its own first occurrence is no
     repeat.  Null and empty texts have no passages.  Rows with a null doc_id are left
@@ -158,11 +159,11 @@ def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     counts = texts.mapInArrow(_count_runs(min_words), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     table = docs.sparkSession.sparkContext.broadcast(frequent_table(counts, 2))
     places = texts.mapInArrow(_places(table, min_words), _PLACES)
-    firsts = stored(places.groupBy("digest", "check").agg(F.min(F.struct("doc_id", "start")).alias("first")).select("digest", "check", "first.*"), "first-places")
-    staying = firsts.groupBy("doc_id").agg(F.collect_list(F.struct("start", "digest")).alias("firsts"))
-    known = texts.join(staying, "doc_id", "left").select("doc_id", "text", F.coalesce("firsts", F.array().cast("array<struct<start:int,digest:bigint>>")).alias("firsts"))
+    firsts = stored(places.groupBy("digest", "check").agg(F.min("doc_id").alias("first_doc_id")), "first-documents")
+    staying = firsts.groupBy(F.col("first_doc_id").alias("doc_id")).agg(F.collect_list("digest").alias("firsts"))
+    known = texts.join(staying, "doc_id", "left").select("doc_id", "text", F.coalesce("firsts", F.array().cast("array<bigint>")).alias("firsts"))
     spans = stored(known.mapInArrow(_spans(table, min_words), _SPANS).distinct(), "repeated-spans")
-    return spans.join(firsts.toDF("digest", "check", "first_doc_id", "first_start"), ["digest", "check"]).select("doc_id", "start", "end", "first_doc_id", "first_start", "text_sha256")
+    return spans.join(firsts, ["digest", "check"]).select("doc_id", "start", "end", "first_doc_id", "text_sha256")
 
 
 def without_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 from html.parser import HTMLParser
 from urllib.parse import urljoin
@@ -21,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+#: Elements that may stand in a page's head; any other one ends it.
+_HEAD = {"html", "head", "title", "meta", "link", "base", "style", "script", "noscript", "template"}
 _SILENT = {"script", "style", "noscript", "template", "head"}
 _BREAKS = {"p", "div", "br", "li", "tr", "table", "ul", "ol", "h1", "h2", "h3", "h4", "h5", "h6", "section", "article", "nav", "header", "footer", "blockquote", "pre"}
 #: Headers of the response that its derivatives repeat.
@@ -67,8 +70,10 @@ class _Page(HTMLParser):
                 self.links.append(urljoin(self.base, values["href"]))
             except ValueError:  # an address that is not one
                 self.links.append(values["href"])
-        elif tag == "body":
+        if tag == "body":
             self.inside.clear()
+        elif tag not in _HEAD:
+            self._leave_head()
         if tag in _SILENT or tag == "title":
             self.inside.append(tag)
         if tag in _BREAKS:
@@ -80,7 +85,19 @@ class _Page(HTMLParser):
         if tag in _BREAKS:
             self.text.append("\n")
 
+    def _leave_head(self) -> None:
+        """Closing the head and opening the body are both optional."""
+        if self.inside[-1:] == ["head"]:
+            self.inside.pop()
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Odd declarations, such as ``<![if IE]>``, are comments up to the next ``>``."""
+        end = self.rawdata.find(">", i)
+        return end + 1 if end >= 0 else -1
+
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._leave_head()
         if self.inside and self.inside[-1] == "title":
             self.title += data
         elif not self.inside:
@@ -91,6 +108,48 @@ class _Page(HTMLParser):
         return "\n".join(line for line in lines if line)
 
 
+def _chunks(body: bytes) -> Iterator[bytes]:
+    """The parts of a body sent in chunks, as far as they are whole."""
+    at = 0
+    while (end := body.find(b"\r\n", at)) >= 0:
+        size = re.match(rb"\s*([0-9A-Fa-f]{1,15})\s*(;|$)", body[at:end])
+        if not size or not int(size[1], 16):
+            return
+        at = end + 2 + int(size[1], 16)
+        yield body[end + 2 : at]
+        at += 2
+
+
+def payload_of(http: bytes, body: bytes) -> tuple[bytes, bytes]:
+    """What was sent with the HTTP headers ``http``: as it came out of its chunks, and
+    unpacked.  Bodies that belie their headers are left as they are, and of a damaged
+    one that part counts which can be read."""
+    if re.search(rb"(?im)^transfer-encoding:.*chunked", http) and re.match(rb"\s*[0-9A-Fa-f]+\s*(;[^\r\n]*)?\r\n", body):
+        body = b"".join(_chunks(body))
+    if re.search(rb"(?im)^content-encoding:.*(gzip|deflate)", http):
+        for wrapped in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):  # with a header of its own, or bare
+            unpack, parts = zlib.decompressobj(wrapped), []
+            try:
+                for first in range(0, len(body), 1 << 16):
+                    parts.append(unpack.decompress(body[first : first + (1 << 16)]))
+            except zlib.error:
+                pass
+            if any(parts):
+                return body, b"".join(parts)
+    return body, body
+
+
+def _read_page(target: str, html: str) -> _Page | None:
+    """The page, or none if it can't be parsed."""
+    page = _Page(target)
+    try:
+        page.feed(html)
+        page.close()
+    except (AssertionError, ValueError):
+        return None
+    return page
+
+
 def _id_for(source: str, kind: str) -> str:
     """The same derivative always gets the same id."""
     return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>"
@@ -101,16 +160,17 @@ def _derived(record: bytes) -> Iterator[tuple]:
     source = headers.get("warc-record-id")
     if headers.get("warc-type") != "response" or not source:
         return
-    http, _, payload = block.partition(b"\r\n\r\n")
+    http, _, body = block.partition(b"\r\n\r\n")
+    payload, page_bytes = payload_of(http, body)
     charset = re.search(rb"(?im)^content-type:.*charset=\"?([\w-]+)", http)
     try:
-        html = payload.decode(charset[1].decode() if charset else "utf-8", "replace")
+        html = page_bytes.decode(charset[1].decode() if charset else "utf-8", "replace")
     except LookupError:  # an unknown charset
-        html = payload.decode("utf-8", "replace")
+        html = page_bytes.decode("utf-8", "replace")
     target = headers.get("warc-target-uri", "")
-    page = _Page(target)
-    page.feed(html)
-    page.close()
+    page = _read_page(target, html)
+    if page is None:
+        return
     inherited = {"WARC-Payload-Digest": digest(payload)} | {name: headers[name.lower()] for name in _INHERITED if name.lower() in headers}
     ids = {kind: _id_for(source, kind) for kind in ("metadata", "conversion")}
     fields = [("title", " ".join(page.title.split())), ("language", page.language), *(("outlink", link) for link in page.links)]
@@ -142,8 +202,9 @@ def derivatives(captures: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
 
     Returns the columns ``keep`` and ``refers_to, type, record_id, target_uri``, the
     derivative's ``content`` and its complete WARC ``record``.  Records of other
-    types, null or damaged ones and responses without an id give nothing.  An empty
-    page gives an empty conversion.  Repeated captures give the same derivatives
+    types, null or damaged ones, responses without an id and pages that can't be parsed
+    give nothing.  Chunked and compressed pages are unpacked.  An empty page gives an
+    empty conversion.  Repeated captures give the same derivatives
     again, under the same ids.
     """
     rows = captures.select(*keep, F.col("record").cast("binary").alias("record"))

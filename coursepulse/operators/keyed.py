@@ -1,7 +1,8 @@
 """Upserts and deletes on a keyed table, applied from a change log.
 
-The whole replay is one aggregation per key.  The stored row enters as an
-upsert that lists every column and comes before all changes; then, per key,
+The change log is reduced to one row per key, which is then joined to the stored
+table.  The stored row counts as an upsert that lists every column and comes before all
+changes; then, per key,
 
 * the row exists if its last upsert comes after its last delete, and
 * each column holds the value of the last upsert that *lists* it, provided
@@ -92,7 +93,21 @@ def replay_changes(
     delete removes the row and a later upsert may insert it again.  With
     ``with_deletes=False`` deletes are ignored.  Keys compare as exact strings.
     """
-    return current_rows(last_changes(table, changes, key, columns, with_deletes), key, columns)
+    columns = list(columns)
+    last = last_changes(table.where("false"), changes, key, columns, with_deletes)
+    # The stored row comes before all changes: it stands unless a delete came, and so do
+    # its values that no later upsert lists.
+    joined = table.select(key, *[F.col(c).cast("string").alias(f"_stored_{c}") for c in columns]).join(last, key, "left")
+    undeleted = F.col("_last_delete").isNull()
+    alive = undeleted | F.coalesce(F.col("_last_upsert") > F.col("_last_delete"), F.lit(False))
+
+    def value(c: str) -> F.Column:
+        w = F.col(f"_last_{c}")
+        return F.when(w.isNotNull() & (undeleted | (w.pos > F.col("_last_delete"))), w.v).when(undeleted, F.col(f"_stored_{c}")).alias(c)
+
+    kept = joined.where(alive).select(key, *map(value, columns))
+    known = table.select(key).join(last.select(key), key, "left_semi")
+    return kept.unionByName(current_rows(last.join(known, key, "left_anti"), key, columns))
 
 
 def upsert_rows(table: DataFrame, changes: DataFrame, key: str = "id", columns: Sequence[str] = ("name", "passwd")) -> DataFrame:

@@ -101,6 +101,30 @@ def test_message_dedup_combines_map_side(spark, sf):
     assert "ReadSchema: struct<topic:string,kafka_partition:int,kafka_offset:bigint,value:string>" in text
 
 
+@pytest.mark.parametrize("job", ["put_cells", "apply_cell_edits", "upsert_rows", "replay_changes"])
+def test_a_few_edits_leave_the_stored_table_where_it_is(spark, sf, job):
+    from coursepulse.operators import cells, keyed
+    from coursepulse.sources.tables import read_table
+
+    if "cell" in job:
+        stored, edits = read_table(spark, sf, "profile_cells"), read_table(spark, sf, "cell_edits")
+    else:
+        stored, edits = read_table(spark, sf, "user_accounts"), read_table(spark, sf, "account_changes")
+    made = {"put_cells": cells.put_cells, "apply_cell_edits": lambda *x: cells.apply_cell_edits(*x)[0], "upsert_rows": keyed.upsert_rows, "replay_changes": keyed.replay_changes}[job](stored, edits)
+    plan = made._jdf.queryExecution().executedPlan().toString().splitlines()
+    table = "profile_cells" if "cell" in job else "user_accounts"
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    scans = [k for k, line in enumerate(plan) if f"{table}.parquet" in line]
+    assert scans and not any("SortMergeJoin" in line for line in plan)
+    # Going up from the scan of the whole table, no exchange stands above it.
+    above, level = [], depth(plan[scans[0]])
+    for line in reversed(plan[: scans[0]]):
+        if depth(line) < level:
+            above.append(line)
+            level = depth(line)
+    assert not any("Exchange" in line for line in above)
+
+
 def test_job_runner_finds_jobs():
     from coursepulse.__main__ import find_job
 

@@ -365,3 +365,17 @@ def test_a_large_day_is_written_by_several_tasks(spark, scratch):
         spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes") if size is None else spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
     folder = f"{store.path}/deltas/main/start/day=2024-05-01/batch_id=0"
     assert sum(name.endswith(".parquet") for name in os.listdir(folder)) > 1
+
+
+def test_preview_prints_ten_clicks_of_every_batch(spark, odd_dir, scratch, capsys):
+    from coursepulse.streaming.clean_clicks import read_clicks, start_preview
+
+    _write_arrival_files(odd_dir, f"{scratch}/in")
+    run_to_end(start_preview(read_message_files(spark, f"{scratch}/in", max_files_per_trigger=1), f"{scratch}/out", f"{scratch}/ckpt", None))
+    shown = [part.splitlines() for part in capsys.readouterr().out.split("-------- batch ")[1:]]
+    kept = Counter(r["batch_id"] for r in read_clicks(spark, f"{scratch}/out").collect())
+    clicks = logs.course_clicks(read_table(spark, odd_dir, "access_log"))
+    assert read_clicks(spark, f"{scratch}/out").drop("batch_id").exceptAll(clicks).count() == 0
+    # Ten rows each, below the names and between three rules.
+    printed = {int(lines[0].split()[0]): sum(line.startswith("|") for line in lines) - 1 for lines in shown}
+    assert {k: n for k, n in printed.items() if n} == dict(kept) == dict.fromkeys(range(3), 10)

@@ -176,3 +176,14 @@ def test_account_changes_in_parts_equal_one_replay(spark, data_root, scratch):
     spark.sql(f"ALTER TABLE accounts.user_accounts SET LOCATION '{scratch}/once/version=0'")
     again = tables.apply_account_changes(spark, f"{scratch}/second", f"{scratch}/parts")
     assert sorted(map(str, spark.table("accounts.user_accounts").collect())) == sorted(map(str, again.collect()))
+
+
+def test_a_namespace_that_holds_tables_is_kept(spark, scratch):
+    from coursepulse.operators import catalog
+
+    namespace = f"kept_{abs(hash(scratch)) % 10**8}"
+    for name in ("one", "two"):
+        catalog.create_table(spark, namespace, name, "id STRING", f"{scratch}/{name}", f"{scratch}/{namespace}.db")
+    assert not catalog.drop_table(spark, namespace, "one")
+    assert spark.catalog.tableExists(f"{namespace}.two") and not spark.catalog.tableExists(f"{namespace}.one")
+    assert catalog.drop_table(spark, namespace, "two") and not spark.catalog.databaseExists(namespace)

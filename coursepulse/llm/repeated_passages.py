@@ -156,7 +156,9 @@ def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     alone, and repeated rows count as one document.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    counts = texts.mapInArrow(_count_runs(min_words), "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+    # Tasks have added up their own keys already; dealing these out first spares Spark a
+    # second attempt at that, which would spill.
+    counts = texts.mapInArrow(_count_runs(min_words), "key long, n long").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
     table = docs.sparkSession.sparkContext.broadcast(frequent_table(counts, 2))
     places = texts.mapInArrow(_places(table, min_words), _PLACES)
     firsts = stored(places.groupBy("digest", "check").agg(F.min("doc_id").alias("first_doc_id")), "first-documents")

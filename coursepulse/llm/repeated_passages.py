@@ -6,8 +6,8 @@ full wherever it stands, whatever its lines, sentences or punctuation.  Runs are
 compared by digests of their words, with A-Z taken as a-z and white space ignored.
 The earliest occurrence by doc_id and position stays.
 
-Most runs occur once.  So digests alone are counted first, and only runs that may be
-repeated are grouped with their documents.  Each group names its earliest document; all
+Most runs occur once.  So marks of runs, which are fewer, are counted first, and only runs
+that may be repeated are grouped with their documents.  Each group names its earliest document; all
 other runs of a repeated digest are repeats, so a document needs to know no more than
 which of its runs stay.
 """
@@ -30,22 +30,40 @@ from coursepulse.llm.storage import stored
 
 MIN_WORDS = 8
 
-#: Bits of a digest that are counted; runs that share them are told apart afterwards.
+#: A run is marked by one of the runs within it that are shorter by this many words.
+INNER = 2
+#: Bits of a mark that are counted; runs that share them are told apart afterwards.
 _COUNTED = np.uint64((1 << 40) - 1)
 _PLACES = "digest long, check int, doc_id long"
 _SPANS = "doc_id long, start int, end int, digest long, check int, text_sha256 string"
 
 
-def _digests(texts: Slice, size: int) -> tuple[Words, np.ndarray, np.ndarray]:
-    """The words of a slice, the digests of all its runs of ``size`` words, and the word
-    each run begins with."""
-    words = words_of(texts, SPACED_WORDS)
+def _run_starts(words: Words, size: int) -> np.ndarray:
+    """The words with which runs of ``size`` words begin."""
+    ends = np.repeat(np.cumsum(words.counts), words.counts)
+    return np.flatnonzero(np.arange(len(ends)) + size <= ends)
+
+
+def _full_runs(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The digests of all runs of ``size`` words and the word each begins with."""
     if not (words.counts >= size).any():
-        return words, np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.int64)
     digest, row = run_hashes(words, size)
-    digest = digest[words.counts[row] >= size]
-    ends = np.repeat(np.cumsum(words.counts), words.counts)
-    return words, digest, np.flatnonzero(np.arange(len(ends)) + size <= ends)
+    return digest[words.counts[row] >= size], _run_starts(words, size)
+
+
+def _marks(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every run of ``size`` words its mark and where that stands.
+
+    A run's mark is the smallest digest of the shorter runs within it.  Equal runs have
+    equal marks, and neighbouring runs mostly share theirs, so there are half as many marks
+    to count as runs.
+    """
+    digest, first = _full_runs(words, size - INNER)
+    runs = _run_starts(words, size)
+    at = np.searchsorted(first, runs)[:, None] + np.arange(INNER + 1)
+    best = at[np.arange(len(at)), digest[at].argmin(axis=1)] if len(at) else np.zeros(0, dtype=np.int64)
+    return digest[best] & _COUNTED, best
 
 
 def _checks(words: Words, size: int, chosen: np.ndarray) -> np.ndarray:
@@ -70,10 +88,14 @@ class _Points(NamedTuple):
         return self.before[offsets] - self.base[row]
 
 
-def _count_runs(size: int):
+def _count_marks(size: int):
+    def marks(texts: Slice) -> np.ndarray:
+        mark, place = _marks(words_of(texts, SPACED_WORDS), size)
+        return mark[starts_of(place)]
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for digest, n in counted(_digests(texts, size)[1] & _COUNTED for batch in batches for texts in text_slices(batch.column("text"))):
-            yield pa.RecordBatch.from_arrays([pa.array(digest.view(np.int64)), pa.array(n)], names=["key", "n"])
+        for mark, n in counted(marks(texts) for batch in batches for texts in text_slices(batch.column("text"))):
+            yield pa.RecordBatch.from_arrays([pa.array(mark.view(np.int64)), pa.array(n)], names=["key", "n"])
 
     return count
 
@@ -84,10 +106,11 @@ def _places(table: Broadcast[np.ndarray], size: int):
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column("text")):
-                words, digest, first = _digests(texts, size)
-                chosen = maybe_frequent(table.value, digest)
+                words = words_of(texts, SPACED_WORDS)
+                chosen = maybe_frequent(table.value, _marks(words, size)[0])
                 if not chosen.any():
                     continue
+                digest, first = _full_runs(words, size)
                 row = np.repeat(np.arange(len(words.counts)), words.counts)[first[chosen]]
                 ids = batch.column("doc_id").slice(texts.first, texts.last - texts.first).take(pa.array(row))
                 yield pa.RecordBatch.from_arrays([pa.array(digest[chosen].view(np.int64)), pa.array(_checks(words, size, chosen)), ids], names=["digest", "check", "doc_id"])
@@ -102,10 +125,11 @@ def _spans(table: Broadcast[np.ndarray], size: int):
     def spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for texts in text_slices(batch.column("text")):
-                words, digest, first = _digests(texts, size)
-                chosen = maybe_frequent(table.value, digest)
+                words = words_of(texts, SPACED_WORDS)
+                chosen = maybe_frequent(table.value, _marks(words, size)[0])
                 if not chosen.any():
                     continue
+                digest, first = _full_runs(words, size)
                 row, points = np.repeat(np.arange(len(words.counts)), words.counts)[first], _Points.of(texts)
                 # A staying digest means the first of the document's runs that have it.
                 of_row = constants(len(words.counts), 61)
@@ -158,7 +182,7 @@ def repeated_units(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     # Tasks have added up their own keys already; dealing these out first spares Spark a
     # second attempt at that, which would spill.
-    counts = texts.mapInArrow(_count_runs(min_words), "key long, n long").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
+    counts = texts.mapInArrow(_count_marks(min_words), "key long, n long").repartition("key").groupBy("key").agg(F.sum("n").alias("n"))
     table = docs.sparkSession.sparkContext.broadcast(frequent_table(counts, 2))
     places = texts.mapInArrow(_places(table, min_words), _PLACES)
     firsts = stored(places.groupBy("digest", "check").agg(F.min("doc_id").alias("first_doc_id")), "first-documents")

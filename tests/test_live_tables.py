@@ -10,7 +10,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from coursepulse.plans import reports
+from coursepulse.plans import reports, words
 from coursepulse.plans.oracles import reference_sql
 from coursepulse.plans.words import derby_url
 from coursepulse.schemas import ACCESS_LOG
@@ -99,3 +99,15 @@ def test_a_wide_table_refuses_families_it_does_not_declare(spark, scratch):
             assert sorted(map(tuple, table.read().collect())) == sorted(cell for cell in cells if cell[1] in families and cell[3] is not None)
     table.put(spark.createDataFrame([("r", "Info", {"a": "2", "b": "3"})], "row_key STRING, family STRING, columns MAP<STRING, STRING>"))
     assert sorted(map(tuple, table.read().collect())) == [("r", "Info", "a", "2"), ("r", "Info", "b", "3")]
+
+
+@pytest.mark.parametrize("job", [words.jdbc_accumulate, words.jdbc_append], ids=lambda j: j.__name__)
+def test_lines_that_come_late_for_an_interval_are_counted(spark, scratch, job):
+    url = derby_url(f"{scratch}/db")
+    rows = [(1, START, "a b a"), (2, START, " "), (3, START + dt.timedelta(seconds=60), "a")]
+    late = [(4, START + dt.timedelta(seconds=1), "b c"), (5, START + dt.timedelta(days=1), "c")]
+    for name, lines in (("first", rows), ("more", rows + late), ("again", rows + late)):
+        spark.createDataFrame(lines, "line_no BIGINT, arrival_ts TIMESTAMP_NTZ, value STRING").write.parquet(f"{scratch}/{name}/text_lines.parquet")
+        found = job(spark, f"{scratch}/{name}", url)
+    totals = found.groupBy("word").agg(F.sum("word_count").cast("int").alias("n"))
+    assert dict(map(tuple, totals.collect())) == {"a": 3, "b": 2, "c": 2}

@@ -5,10 +5,12 @@ texts, give every document an importance weight: the ratio of its probabilities
 under the two.  Adding Gumbel noise to the log weights and keeping the k largest
 samples k documents without replacement in proportion to their weights.
 
-Features are single words and single runs of punctuation.  The target model is
+Features are single words, pairs of neighbouring words and single runs of
+punctuation.  The target model is
 smoothed towards the model of all texts, and a feature whose probabilities differ
-by less than a factor of two says nothing: over long texts, such chance
-differences would outweigh the telling features.
+by less than a factor of two (of 16 for pairs, which are rarer and more numerous)
+says nothing: over long texts, such chance differences would outweigh the telling
+features.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.llm.blocks import PLAIN_WORDS, Slice, byte_set, mixed, text_slices, words_of
+from coursepulse.llm.blocks import PLAIN_WORDS, Slice, byte_set, mixed, run_hashes, text_slices, words_of
 from coursepulse.llm.storage import stored
 
 BUCKET_BITS = 18
@@ -30,6 +32,10 @@ MAX_TARGET_DOCS = 100_000
 SEED = 29
 _PRIOR = 10.0
 _TELLING = np.log(2)
+_TELLING_PAIR = np.log(16)
+#: Word pairs have buckets of their own, behind those of single words and punctuation.
+_PAIRS = 1 << BUCKET_BITS
+_BUCKETS = 2 * _PAIRS
 _PUNCTUATION = byte_set((0x21, 0x2F), (0x3A, 0x40), (0x5B, 0x60), (0x7B, 0x7E))
 
 
@@ -40,11 +46,15 @@ def _features(texts: Slice) -> tuple[np.ndarray, np.ndarray]:
         words = words_of(texts, kind)
         buckets.append((mixed(words.hashes + np.uint64(seed)) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64))
         rows.append(np.repeat(np.arange(len(words.counts)), words.counts))
+        if kind is PLAIN_WORDS:
+            pairs, row = run_hashes(words, 2)
+            buckets.append((pairs >> np.uint64(64 - BUCKET_BITS)).astype(np.int64) + _PAIRS)
+            rows.append(row)
     return np.concatenate(buckets), np.concatenate(rows)
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    every, target = (np.zeros(1 << BUCKET_BITS, dtype=np.int64) for _ in range(2))
+    every, target = (np.zeros(_BUCKETS, dtype=np.int64) for _ in range(2))
     for batch in batches:
         chosen = batch.column("chosen").to_numpy(zero_copy_only=False).astype(bool)
         for texts in text_slices(batch.column("text")):
@@ -78,12 +88,12 @@ def log_weights(docs: DataFrame, target: DataFrame, max_target_docs: int = MAX_T
     # Small by its limit, whatever the size of the tables.
     flagged = texts.join(F.broadcast(sample.withColumn("chosen", F.lit(True))), "doc_id", "left").select("text", F.coalesce("chosen", F.lit(False)).alias("chosen"))
     sums = flagged.mapInArrow(_count, "bucket int, n long, n_target long").groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toArrow()
-    ratio = np.zeros(1 << BUCKET_BITS)
+    ratio = np.zeros(_BUCKETS)
     every, wanted = sums.column("n").to_numpy(), sums.column("n_target").to_numpy()
     if wanted.sum():
         expected = every * (wanted.sum() / every.sum())
         ratio[sums.column("bucket").to_numpy()] = np.log((wanted + _PRIOR) / (expected + _PRIOR))
-    ratio[np.abs(ratio) < _TELLING] = 0
+    ratio[np.abs(ratio) < np.where(np.arange(_BUCKETS) < _PAIRS, _TELLING, _TELLING_PAIR)] = 0
     return texts.mapInArrow(_weigh(docs.sparkSession.sparkContext.broadcast(ratio.astype(np.float32))), "doc_id long, log_weight double")
 
 

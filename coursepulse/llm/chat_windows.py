@@ -1,8 +1,9 @@
 """Training texts from conversations, cut into windows of a token budget.
 
 A running sum of the turns' tokens decides where a window ends, always between
-two turns.  Each further window starts with the conversation's system turn and a
-little of the latest history, so that it makes sense on its own.  Those turns were
+two turns.  Each further window starts with the conversation's system turn and as
+much of the latest history as leaves room for its first new turn, so that it makes
+sense on its own.  Those turns were
 in an earlier window already, so they are outside the loss mask: the mask covers
 every assistant text exactly once.
 
@@ -88,7 +89,7 @@ def _windows(turns: Iterator[tuple[int, Turn]], budget: int, history: int) -> It
             system, recent = [turn] if turn.role == "system" else [], []
         elif window.tokens + turn.tokens() > budget:
             yield window.row()
-            repeated, left = [], budget * HISTORY_SHARE
+            repeated, left = [], min(budget * HISTORY_SHARE, budget - turn.tokens() - sum(old.tokens() for old in system))
             for old in reversed(recent):
                 left -= old.tokens()
                 if left < 0:
@@ -117,8 +118,8 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET_TOKENS, history:
 
     Returns ``conv_id, window_no``, the formatted ``text``, ``n_repeated`` (leading
     turns that an earlier window held), ``loss`` (spans of the text to learn, in code
-    points) and ``n_tokens`` (an estimate).  A turn above the budget gets a window of
-    its own and is never cut.
+    points) and ``n_tokens`` (an estimate).  A turn that exceeds the budget together with the
+    system turn gets a window of its own and is never cut; no other window exceeds it.
 
     Turns go by ``turn``, null first; equal ones by role and text, and repeated
     rows are turns of their own.  Null roles and texts count as empty.  Rows with a

@@ -21,12 +21,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coursepulse.llm.blocks import PLAIN_WORDS, Slice, text_slices, words_of
+from coursepulse.llm.blocks import PLAIN_WORDS, Slice, constants, mixed, text_slices, words_of
 from coursepulse.llm.storage import stored
 
 PHRASE_WORDS = 13
 #: Items are broadcast in blocks of about this many bytes of text, one pass over the documents each.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 SHARD_BYTES = 4 << 20
 _SAMPLE = 16
 
@@ -48,20 +48,25 @@ def phrases_of(items: list[tuple[str, str]], size: int) -> Phrases:
     fewer words, but not none, is one phrase."""
     names = sorted({name for name, _ in items})
     number = {name: k for k, name in enumerate(names)}
-    rows, owners = [], []
-    for texts in text_slices(pa.array([text for _, text in items], pa.large_string())):
-        words = words_of(texts, PLAIN_WORDS)
-        for row, found in enumerate(np.split(words.hashes, np.cumsum(words.counts)[:-1])):
-            for at in range(max(1, len(found) - size + 1) if len(found) else 0):
-                phrase = found[at : at + size]
-                rows.append(np.r_[np.zeros(size - len(phrase), dtype=np.uint64), phrase])
-                owners.append(number[items[texts.first + row][0]])
-    table = np.array(rows, dtype=np.uint64).reshape(-1, size)
-    vocabulary = np.unique(table[table > 0])
-    numbered = np.where(table > 0, np.searchsorted(vocabulary, table) + 1, 0).astype(np.int32)
-    distinct, which = np.unique(numbered, axis=0, return_inverse=True)
-    pairs = np.unique(np.stack([which.reshape(-1), np.array(owners, dtype=np.int64)], axis=1), axis=0)
-    return Phrases(vocabulary, distinct, np.searchsorted(pairs[:, 0], np.arange(len(distinct) + 1)), pairs[:, 1], names)
+    found = [words_of(texts, PLAIN_WORDS) for texts in text_slices(pa.array([text for _, text in items], pa.large_string()))]
+    counts = np.concatenate([np.zeros(0, dtype=np.int64), *(words.counts for words in found)])
+    vocabulary, sequence = np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *(words.hashes for words in found)]), return_inverse=True)
+    # Padding before each item, then every phrase is a row that ends at one of its last words.
+    item = np.repeat(np.arange(len(counts)), counts)
+    place = np.arange(len(item)) + (item + 1) * (size - 1)
+    padded = np.zeros(len(item) + (len(counts) + 1) * (size - 1), dtype=np.int32)
+    padded[place] = sequence + 1
+    ends = np.cumsum(counts)[item]
+    last = np.arange(len(item)) - (ends - counts[item]) >= np.minimum(size, counts[item]) - 1
+    start = place[last] - size + 1
+    codes, hashes = mixed(padded.astype(np.uint64)), np.zeros(len(start), dtype=np.uint64)
+    for k, factor in enumerate(constants(size, 23) | np.uint64(1)):
+        hashes += codes[start + k] * factor
+    _, one, which = np.unique(hashes, return_index=True, return_inverse=True)
+    distinct = padded[start[one][:, None] + np.arange(size)]
+    owners = np.array([number[name] for name, _ in items], dtype=np.int64)[item[last]]
+    pairs = np.unique(which * len(names) + owners)
+    return Phrases(vocabulary, distinct, np.searchsorted(pairs, np.arange(len(distinct) + 1) * len(names)), pairs % max(1, len(names)), names)
 
 
 class ShardIndex:

@@ -46,9 +46,10 @@ def new_digests(batch: DataFrame, index: str) -> DataFrame:
     return batch.join(batch.sparkSession.table(index).hint("merge"), "digest", "left_anti")
 
 
-def exact_copies(docs: DataFrame, index: str | None = None) -> DataFrame:
+def exact_copies(docs: DataFrame, index: str | None = None, buckets: int = BUCKETS) -> DataFrame:
     """Decides for every row of ``docs(doc_id, text)`` whether it stays, and adds
-    new texts to ``index`` (see ``open_index``; by default a new one).
+    new texts to ``index`` (see ``open_index``; by default a new one of ``buckets``
+    buckets, which is how many tasks compare digests at once).
 
     Returns ``doc_id``, ``keep_id`` (the row that stays), ``group_size`` (rows of
     this batch with that text), ``kept`` and ``text_sha256``.  Of equal texts in a
@@ -60,7 +61,7 @@ def exact_copies(docs: DataFrame, index: str | None = None) -> DataFrame:
     with that text has an id.  Repeated rows share their doc_id and are all kept.
     """
     spark = docs.sparkSession
-    index = index or open_index(spark)
+    index = index or open_index(spark, buckets=buckets)
     rows = stored(docs.select(F.col("doc_id").cast("long").alias("doc_id"), text_digest().alias("digest")), "digests")
     groups = stored(rows.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size")), "digest-groups")
     new_digests(groups.select("digest", "keep_id"), index).write.insertInto(index)

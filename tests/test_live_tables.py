@@ -10,7 +10,7 @@ import shutil
 import pytest
 from pyspark.sql import functions as F
 
-from coursepulse.plans import reports, words
+from coursepulse.plans import reports, streams, words
 from coursepulse.plans.oracles import reference_sql
 from coursepulse.plans.words import derby_url
 from coursepulse.schemas import ACCESS_LOG
@@ -111,3 +111,16 @@ def test_lines_that_come_late_for_an_interval_are_counted(spark, scratch, job):
         found = job(spark, f"{scratch}/{name}", url)
     totals = found.groupBy("word").agg(F.sum("word_count").cast("int").alias("n"))
     assert dict(map(tuple, totals.collect())) == {"a": 3, "b": 2, "c": 2}
+
+
+def test_course_clicks_are_added_by_queue_position(spark, data_root, scratch):
+    url = derby_url(f"{scratch}/db")
+    log = read_table(spark, f"{data_root}/odd", "access_log")
+    cut = log.selectExpr("percentile_approx(kafka_offset, 0.5)").first()[0]
+    # Each run finds higher offsets, whatever their arrival time, and one finds nothing new.
+    for name, part in (("first", log.where(F.col("kafka_offset") < cut)), ("all", log), ("again", log)):
+        part.write.parquet(f"{scratch}/{name}/access_log.parquet")
+        found = streams.jdbc_course_clicks(spark, f"{scratch}/{name}", url)
+    assert rows_of_spark(found) == rows_of_duckdb(duckdb_with_tables(f"{data_root}/odd"), reference_sql()["jdbc_course_clicks"])
+    ledger = JdbcBatchSink(spark, url, "course_clicks", {"day_course": "VARCHAR(64)"}, {"click_count": "BIGINT"}).applied("access_log_course_clicks", parts=True)
+    assert ledger.count() <= 2 * log.select("topic", "kafka_partition").distinct().count()

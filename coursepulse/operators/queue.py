@@ -9,6 +9,8 @@ from coursepulse.operators.logs import distinct_messages, is_course_click, parse
 from coursepulse.schemas import MESSAGE_KEY
 
 QUEUE_PARTITION = ["topic", "kafka_partition"]
+# Commits are matched to messages within blocks of 2^14 offsets.
+BLOCK_BITS = 14
 
 
 def covered_offsets(commits: DataFrame) -> DataFrame:
@@ -28,28 +30,34 @@ def commit_audit(messages: DataFrame, commits: DataFrame) -> DataFrame:
     and how many seconds the longest waiting one had waited; a null batch for messages
     that no commit covers.
 
-    Messages find their range of offsets by an equality join on blocks of offsets, about
-    as long as the average range.  Every range is listed under the blocks it touches, so
-    a message meets only a few, and a busy queue partition is dealt out block by block.
+    Messages and committed positions are sorted together within blocks of offsets, and
+    every message takes the next position at or above its own.  A block has at most as
+    many of either as it has offsets, however far apart the commits are.  What lies above
+    the last position of its block is added up first and then takes the next position
+    of the blocks that follow.
     """
     parsed = parse_access_log(messages).select(*MESSAGE_KEY, "kafka_ts", is_course_click().alias("is_click"))
-    rows = distinct_messages(parsed)
-    ranges = covered_offsets(commits)
-    length = ranges.agg(F.avg(F.col("upto") - F.col("after"))).first()[0]
-    block = max(1, round(length or 1))
-    of = lambda offset: F.floor(offset / block)
-    listed = ranges.withColumn("block", F.explode(F.sequence(of(F.col("after") + 1), of(F.col("upto")))))
-    keyed = rows.withColumn("block", of(F.col("kafka_offset"))).alias("m")
-    within = [keyed[c] == listed[c] for c in [*QUEUE_PARTITION, "block"]] + [keyed["kafka_offset"] > listed["after"], keyed["kafka_offset"] <= listed["upto"]]
-    waited = F.floor(F.timestamp_diff("MICROSECOND", F.col("kafka_ts"), F.col("commit_ts")) / 1_000_000)
-    counted = (
-        keyed.join(listed, within, "left")
-        .groupBy(listed["batch_id"])
-        .agg(F.count(F.lit(1)).alias("messages"), F.count_if("is_click").alias("course_clicks"), F.max(waited).alias("max_wait_s"))
+    positions = covered_offsets(commits).dropna(subset=QUEUE_PARTITION)
+    positions = positions.select(*QUEUE_PARTITION, F.col("upto").alias("kafka_offset"), F.struct("upto", "batch_id", "commit_ts").alias("commit"))
+    both = distinct_messages(parsed).unionByName(positions, allowMissingColumns=True).withColumn("block", F.shiftright("kafka_offset", BLOCK_BITS))
+    next_commit = F.last("commit", ignorenulls=True)
+    downwards = Window.partitionBy(*QUEUE_PARTITION, "block").orderBy(F.desc("kafka_offset"), F.col("commit").isNull()).rowsBetween(Window.unboundedPreceding, 0)
+    # Only messages have is_click.
+    per_commit = (
+        both.withColumn("commit", next_commit.over(downwards))
+        .groupBy(*QUEUE_PARTITION, "block", "commit")
+        .agg(F.count("is_click").alias("messages"), F.count_if("is_click").alias("course_clicks"), F.min("kafka_ts").alias("first_ts"))
+    )
+    over_blocks = Window.partitionBy(*QUEUE_PARTITION).orderBy(F.desc_nulls_first("block"), F.desc_nulls_first("commit.upto")).rowsBetween(Window.unboundedPreceding, 0)
+    waited = F.floor(F.timestamp_diff("MICROSECOND", F.col("first_ts"), F.col("commit.commit_ts")) / 1_000_000)
+    covered = per_commit.withColumn("commit", next_commit.over(over_blocks)).select("commit.batch_id", "messages", "course_clicks", waited.alias("max_wait_s"))
+    none = F.lit(0).cast("bigint")
+    every_batch = commits.select("batch_id", none.alias("messages"), none.alias("course_clicks"), F.lit(None).cast("bigint").alias("max_wait_s"))
+    return (
+        covered.unionByName(every_batch)
+        .groupBy("batch_id")
+        .agg(F.sum("messages").alias("messages"), F.sum("course_clicks").alias("course_clicks"), F.max("max_wait_s").alias("max_wait_s"))
     )
-    batches = commits.select("batch_id").distinct()
-    idle = batches.join(counted, "batch_id", "left_anti").select("batch_id", F.lit(0).cast("bigint").alias("messages"), F.lit(0).cast("bigint").alias("course_clicks"), F.lit(None).cast("bigint").alias("max_wait_s"))
-    return counted.select(*idle.columns).unionByName(idle)
 
 
 def with_committed(messages: DataFrame, commits: DataFrame) -> DataFrame:

@@ -111,6 +111,22 @@ def test_commits_of_very_different_lengths(spark):
     assert found == {**{k: offset - ([-1, *upto][k]) for k, offset in enumerate(upto)}, None: 2999 - upto[-1]}
 
 
+def test_commits_far_apart_are_not_compared_with_every_message(spark):
+    gap = 10**12
+    offsets = [*range(500), *range(gap, gap + 500)]
+    log = messages(spark, [line("a", START)] * 1000).withColumn("kafka_offset", F.when(F.col("kafka_offset") < 500, F.col("kafka_offset")).otherwise(F.col("kafka_offset") - 500 + gap))
+    commits = spark.createDataFrame([("web", 0, k, offset, START) for k, offset in enumerate(offsets[9::10])], "topic STRING, kafka_partition BIGINT, batch_id BIGINT, committed_offset BIGINT, commit_ts TIMESTAMP_NTZ")
+    found = queue.commit_audit(log, commits)
+    assert {r.batch_id: r.messages for r in found.collect()} == dict.fromkeys(range(100), 10)
+    assert "Join" not in formatted(found)
+
+
+def test_a_commit_covers_messages_of_earlier_blocks(spark):
+    log = messages(spark, [line("a", START)] * 6).withColumn("kafka_offset", F.col("kafka_offset") * 10_000)
+    commits = spark.createDataFrame([("web", 0, 1, 5, START), ("web", 0, 2, 45_000, START)], "topic STRING, kafka_partition BIGINT, batch_id BIGINT, committed_offset BIGINT, commit_ts TIMESTAMP_NTZ")
+    assert {(r.batch_id, r.messages) for r in queue.commit_audit(log, commits).collect()} == {(1, 1), (2, 4), (None, 1)}
+
+
 def test_a_message_delivered_three_times(spark):
     at = lambda seconds: START + dt.timedelta(seconds=seconds)
     rows = [(1, "web", 0, 5, at(0)), (2, "web", 0, 5, at(1.5)), (3, "web", 0, 5, at(4)), (3, "web", 0, 5, at(4)), (4, "web", 0, 6, at(9)), (5, "Web", 0, 5, at(9))]

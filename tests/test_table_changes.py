@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from coursepulse.operators import cells, keyed
 from coursepulse.plans import tables
 from coursepulse.schemas import ACCOUNTS, CELLS
@@ -104,6 +106,16 @@ def test_multi_get_answers_every_request(spark):
     assert got == [(1, "age"), (1, "name"), (2, "age"), (2, "name"), (3, None)]
 
 
+def test_multi_get_deals_out_a_busy_key(spark):
+    table = spark.range(1500).selectExpr("if(id < 1490, 'hot', 'cold') AS row_key", "'info' AS family", "cast(id AS string) AS qualifier", "'v' AS value", "id AS ts")
+    requests = spark.range(2100).selectExpr("id AS request_id", "if(id < 2000, 'hot', if(id < 2050, 'cold', 'none')) AS row_key")
+    found = cells.multi_get(requests, table).persist()
+    assert found.count() == found.distinct().count() == 2000 * 1490 + 50 * 10 + 50
+    assert found.where("value IS NULL").count() == 50
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 2000 * 1490
+    found.unpersist()
+
+
 def test_rows_to_cells_skips_nulls(spark):
     accounts = spark.createDataFrame([("1 ", "a", None), ("2", None, None), ("3", "", "p")], ACCOUNTS)
     got = _as_set(cells.rows_to_cells(accounts, "id", ["name", "passwd"]))

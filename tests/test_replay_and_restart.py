@@ -4,6 +4,7 @@ replays; SQL sinks apply each batch once."""
 from __future__ import annotations
 
 import os
+import uuid
 from collections import Counter
 
 import pyarrow.compute as pc
@@ -228,6 +229,21 @@ def test_printed_counts_show_every_interval(spark, capsys):
     assert len(printed) == 62 and printed[1] == "(w0,1)"
 
 
+def test_tasks_print_every_count_once(spark, tmp_path, monkeypatch):
+    from coursepulse.streaming import words
+
+    folder = str(tmp_path)
+
+    def to_file(rows):
+        with open(f"{folder}/{uuid.uuid4().hex}", "w") as out:
+            out.writelines(f"{row['batch_start']} {row['word']} {row['word_count']}\n" for row in rows)
+
+    monkeypatch.setattr(words, "count_printer", lambda: to_file)
+    words.print_in_tasks(spark.sql("SELECT TIMESTAMP_NTZ'2024-05-01 00:00:05' AS batch_start, concat('w', id) AS word, id AS word_count FROM range(30000)"))
+    printed = [text for file in tmp_path.iterdir() for text in file.read_text().splitlines()]
+    assert sorted(printed) == sorted(f"2024-05-01 00:00:05 w{i} {i}" for i in range(30000))
+
+
 def test_compaction_keeps_totals(spark, odd_dir, scratch):
     clicks = logs.course_clicks(read_table(spark, odd_dir, "access_log"), keep_arrival=True)
     store = CounterStore(spark, f"{scratch}/store", COURSE_KEYS)
